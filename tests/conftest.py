@@ -1,3 +1,4 @@
+import datetime
 import os
 import tempfile
 
@@ -43,8 +44,20 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _normalise(df: pd.DataFrame) -> pd.DataFrame:
+    df = df.copy()
+    for c in df.columns:
+        sample = df[c].dropna()
+        if df[c].dtype == object and len(sample) and isinstance(sample.iloc[0], datetime.date):
+            df[c] = pd.to_datetime(df[c])
+        elif df[c].dtype.kind == "M":
+            df[c] = df[c].astype("datetime64[us]")
+    return df
+
+
 def frames_equal(got: pd.DataFrame, expected: pd.DataFrame, rtol: float = 1e-9) -> None:
     """Compare two results as multisets of rows, floats within ``rtol``."""
+    got, expected = _normalise(got), _normalise(expected)
     cols = list(got.columns)
     assert sorted(cols) == sorted(expected.columns), (cols, list(expected.columns))
     expected = expected[cols]
