@@ -1,0 +1,26 @@
+"""Joins against small derived tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a derived table may have to be broadcast.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``limit`` rows.
+
+    The table is cached and counted first (it is a derived, aggregated
+    table), so the broadcast decision rests on its real size.  Past the limit
+    the join stays a shuffle join, which adaptive execution can still split
+    for skew.
+    """
+    df = df.cache()
+    return F.broadcast(df) if df.count() <= limit else df
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column,
+               how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    return big.join(small_side(small, limit), on, how)

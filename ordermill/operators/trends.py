@@ -335,25 +335,26 @@ GROUP BY ALL
 """
 
 
-def nearest_rank_percentiles(values: DataFrame, key: str, value: str,
+def nearest_rank_percentiles(values: DataFrame, keys: str | list[str], value: str,
                              percents: dict[str, int]) -> DataFrame:
-    """Exact nearest-rank percentiles of ``value`` per ``key``.
+    """Exact nearest-rank percentiles of ``value`` per ``keys``.
 
     The p-percentile of n sorted values is the one at 1-based position
     ceil(p * n / 100), found with integer arithmetic.  Values are first
-    counted per (key, value) -- a partial aggregate, so a group of billions
+    counted per (keys, value) -- a partial aggregate, so a group of billions
     of rows shrinks to its distinct values -- and a running count over that
     compact table locates each position.
     """
-    counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_run = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.select(key, value, F.sum("_c").over(w_run).alias("_cum"),
-                        F.sum("_c").over(Window.partitionBy(key)).alias("_n"))
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = counts.select(*keys, value, F.sum("_c").over(w_run).alias("_cum"),
+                        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"))
     aggs = [F.first("_n").alias("n_rows")]
     for name, pct in percents.items():
         target = F.floor((F.col("_n") * pct + 99) / 100)
         aggs.append(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(name))
-    return cum.groupBy(key).agg(*aggs)
+    return cum.groupBy(*keys).agg(*aggs)
 
 
 def exact_units_percentiles_by_item(orders: DataFrame) -> DataFrame:
