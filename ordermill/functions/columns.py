@@ -85,3 +85,20 @@ def year_range(c: str | Column, year: int) -> Column:
 def share(part: Column, whole: Column) -> Column:
     """part / whole as a double, null when whole is 0 or null."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(c: str | Column) -> Column:
+    """A TIMESTAMP_NTZ wall-clock value as the TIMESTAMP instant with that
+    wall clock in UTC, whatever the session time zone (event-time watermarks
+    and windows need TIMESTAMP)."""
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, col(c)))
+
+
+def instant_to_ntz(c: str | Column) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(c)), epoch)
