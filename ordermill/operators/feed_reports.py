@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import REPORT_KEY, exact_mean
 from ordermill.operators.reports import rank_top_profits, units_sold_extremes_long
-from ordermill.sources.feed import FIELD_COUNT, field_ok, field_value, leftmost_bad, raw_field
+from ordermill.sources.feed import (
+    FIELD_COUNT, field_ok, leftmost_bad, raw_field, with_typed_fields,
+)
 
 # Fields each report reads, beyond country and item type.
 REPORT_FIELDS = {
@@ -41,14 +43,14 @@ def used_fields(reports: tuple[int, ...]) -> tuple[str, ...]:
 def typed_report_rows(parsed: DataFrame, reports: tuple[int, ...]) -> DataFrame:
     """One row per cleaned line with the typed fields the reports read and a
     usability flag per report.  Meant to be persisted and shared."""
+    typed = with_typed_fields(parsed, used_fields(reports))
     cols = [F.col("file_name"), F.col("line_no"),
             raw_field(2).alias("country"), raw_field(3).alias("item_type")]
-    for name in used_fields(reports):
-        cols.append(field_value(name).alias(name))
+    cols += [F.col(name) for name in used_fields(reports)]
     for r in reports:
         cols.append(report_ok(r).alias(f"_ok{r}"))
     cols.append(leftmost_bad(used_fields(reports), FIELD_COUNT).alias("reason"))
-    return parsed.select(*cols)
+    return typed.select(*cols)
 
 
 def _usable(rows: DataFrame, report: int) -> DataFrame:

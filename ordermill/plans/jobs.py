@@ -111,8 +111,7 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table_path: str,
             from ordermill.operators.quality import feed_file_resends
             resent = feed_file_resends(lines).select("file_name")
             todo = todo.join(resent, "file_name", "left_anti")
-        parsed = feed.parse_lines(todo).withColumn("reason", feed.ingest_reason())
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = feed.typed_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good = (feed.typed_orders(parsed.where(F.col("reason").isNull()))
                     .drop("received_at").withColumn("load_batch", F.lit(batch)))

@@ -102,12 +102,16 @@ def split_fields(lines: DataFrame) -> DataFrame:
     The field count is one more than the commas left after removing quoted
     sections; a field at a position below the count is present (an empty
     field is the empty string), one at or above it is missing (null).
+
+    Both are produced by a one-row generator (``inline``): the optimizer
+    does not push later filters below a generator, so each line is split
+    once instead of once per use of each field.
     """
     unquoted = F.regexp_replace(F.col("line"), _QUOTED, "")
     n_fields = F.size(F.split(unquoted, ",", -1))
-    return (lines
-            .withColumn("_f", F.from_csv(F.col("line"), _SPLIT_SCHEMA, _CSV_OPTIONS))
-            .withColumn("n_fields", n_fields))
+    parts = F.struct(F.from_csv(F.col("line"), _SPLIT_SCHEMA, _CSV_OPTIONS).alias("_f"),
+                     n_fields.alias("n_fields"))
+    return lines.select("*", F.inline(F.array(parts)))
 
 
 def raw_field(pos: int) -> Column:
@@ -147,14 +151,32 @@ def field_value(name: str) -> Column:
 
 
 def field_ok(name: str) -> Column:
-    """True when a field is present and valid for its kind."""
-    raw = raw_field(POSITION[name])
+    """True when a field is present and valid for its kind.
+
+    Refers to the columns :func:`with_typed_fields` adds.
+    """
+    raw = F.col(f"_raw_{name}")
     kind = KIND[name]
     if kind == "text":
         return raw.isNotNull()
     if kind == "optional_datetime":
-        return raw.isNotNull() & ((raw == "") | field_value(name).isNotNull())
-    return F.coalesce(field_value(name).isNotNull(), F.lit(False))
+        return raw.isNotNull() & ((raw == "") | F.col(name).isNotNull())
+    return F.col(name).isNotNull()
+
+
+def with_typed_fields(parsed: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Add, for each named field, its raw text ``_raw_<name>`` and its typed
+    value ``<name>`` (null when missing or invalid).
+
+    The values come out of one generator row, so every regular expression
+    and cast runs once per line even when filters and several outputs use
+    the same field.
+    """
+    cols = []
+    for name in dict.fromkeys(names):
+        cols.append(raw_field(POSITION[name]).alias(f"_raw_{name}"))
+        cols.append(field_value(name).alias(name))
+    return parsed.select("*", F.inline(F.array(F.struct(*cols))))
 
 
 def leftmost_bad(used: tuple[str, ...], min_fields: int = 0,
@@ -201,26 +223,26 @@ def sales_csv_scan(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     is missing or does not parse; ``on_error="fail"`` stops the job at the
     first such value with an error naming the column, file and line.
     """
-    parsed = parse_lines(lines)
+    parsed = with_typed_fields(parse_lines(lines), SCAN_FIELDS)
     if on_error == "drop":
         ok = F.lit(True)
         for name in SCAN_FIELDS:
             ok = ok & field_ok(name)
-        return parsed.where(ok).select(*[field_value(n).alias(n) for n in SCAN_FIELDS])
+        return parsed.where(ok).select(*SCAN_FIELDS)
     if on_error != "fail":
         raise ValueError("on_error must be 'drop' or 'fail'")
     cols = []
     for name in SCAN_FIELDS:
         message = F.concat(F.lit(f"bad value in column {name} at "), F.col("file_name"),
                            F.lit(":"), F.col("line_no").cast("string"))
-        cols.append(F.when(field_ok(name), field_value(name))
+        cols.append(F.when(field_ok(name), F.col(name))
                     .otherwise(F.raise_error(message)).alias(name))
     return parsed.select(*cols)
 
 
 def sales_csv_rejects(lines: DataFrame) -> DataFrame:
     """Every non-blank line that the scan drops, with its leftmost bad field."""
-    parsed = parse_lines(lines)
+    parsed = with_typed_fields(parse_lines(lines), SCAN_FIELDS)
     reason = leftmost_bad(SCAN_FIELDS)
     return (parsed.select("file_name", "line_no", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
@@ -230,10 +252,17 @@ def sales_csv_rejects(lines: DataFrame) -> DataFrame:
 ORDER_COLUMNS = tuple(name for _, name, _ in LINE_FIELDS)
 
 
-def typed_orders(parsed: DataFrame) -> DataFrame:
-    """All fifteen typed fields plus the line's source, for loadable lines."""
-    return parsed.select(*[field_value(n).alias(n) for n in ORDER_COLUMNS],
-                         F.col("file_name").alias("source_file"), "line_no", "received_at")
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Cleaned lines with all fifteen fields typed and the load ``reason``
+    (null for a loadable line)."""
+    typed = with_typed_fields(parse_lines(lines), ORDER_COLUMNS)
+    return typed.withColumn("reason", ingest_reason())
+
+
+def typed_orders(typed: DataFrame) -> DataFrame:
+    """All fifteen typed fields plus the line's source (from :func:`typed_lines`)."""
+    return typed.select(*ORDER_COLUMNS, F.col("file_name").alias("source_file"),
+                        "line_no", "received_at")
 
 
 def ingest_reason() -> Column:

@@ -191,7 +191,7 @@ def test_ingest_is_exactly_once(spark, tmp_path):
     assert loaded.groupBy("source_file", "line_no").count().where("count > 1").count() == 0
     # A stop after writing rows but before the manifest leaves no visible rows.
     extra = lines.withColumn("file_name", F.concat(F.col("file_name"), F.lit(".again")))
-    orphan = (feed.typed_orders(feed.parse_lines(extra)).drop("received_at")
+    orphan = (feed.typed_orders(feed.typed_lines(extra)).drop("received_at")
               .withColumn("load_batch", F.lit("crashed")))
     orphan.write.mode("append").partitionBy("load_batch").parquet(f"{table}/orders")
     assert jobs.committed(spark, table, "orders").count() == loaded.count()
