@@ -50,10 +50,9 @@ EXTRA_FIELDS_REASON = "field_count"
 _SPLIT_SCHEMA = ", ".join(f"f{i} string" for i in range(FIELD_COUNT + 1))
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "PERMISSIVE"}
 
-_INT_TEXT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
 _DECIMAL_TEXT = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[ \t]*$"
 _DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_QUOTED = r'"(?:[^"]|"")*"'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 # ------------------------------------------------------------------ reading
@@ -140,7 +139,7 @@ def field_value(name: str) -> Column:
     if kind == "text":
         return raw
     if kind in ("int", "bigint"):
-        return F.when(raw.rlike(_INT_TEXT), _strip_blanks(raw).try_cast(kind))
+        return F.btrim(raw, F.lit(" \t")).try_cast(kind)
     if kind == "decimal":
         return F.when(raw.rlike(_DECIMAL_TEXT), _strip_blanks(raw).try_cast("double"))
     if kind == "datetime":
@@ -204,9 +203,22 @@ def leftmost_bad(used: tuple[str, ...], min_fields: int = 0,
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least one partition per core.
+
+    A large input already arrives in many splits and is left as it is; a
+    narrow one (a few big files, one row group) is spread round-robin so
+    the parse does not run on a single core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Clean and split a lines table, keeping its identifying columns."""
-    return split_fields(clean_lines(lines))
+    return split_fields(clean_lines(spread(lines)))
 
 
 # -------------------------------------------------------------- the scan
