@@ -249,26 +249,28 @@ GROUP BY ALL
 def column_quality_profile(orders: DataFrame) -> DataFrame:
     """Row count, nulls, blank strings and distinct values of every column.
 
-    Every row is unfolded into (column, value-as-text) pairs inside the scan
-    stage and counted per pair with a partial aggregate; the per-column
-    figures come from that pair table.  One pass over the data for all
-    columns, and the distinct count is exact.
+    One aggregate per column, unioned: each branch reads only its own column
+    from the Parquet scan and groups it by value in its own type (a partial
+    aggregate, so repeated values collapse before the exchange), then the
+    per-value counts are summed per column.  Distinct counts are exact.
     """
     types = dict(orders.dtypes)
-    entries = []
+    branches = []
     for c in orders.columns:
-        blank = is_blank(F.col(c)) if types[c] == "string" else F.lit(False)
-        entries.append(F.struct(F.lit(c).alias("column_name"),
-                                F.col(c).cast("string").alias("value"),
-                                F.coalesce(blank, F.lit(False)).alias("blank")))
-    pairs = (orders.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-             .groupBy("column_name", "value")
-             .agg(F.count(F.lit(1)).alias("_n"), F.max("blank").alias("blank")))
+        per_value = orders.groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        blank = (F.coalesce(is_blank(F.col("_v")), F.lit(False)) if types[c] == "string"
+                 else F.lit(False))
+        branches.append(per_value.select(F.lit(c).alias("column_name"), "_n",
+                                         F.col("_v").isNull().alias("_null"),
+                                         blank.alias("_blank")))
+    pairs = branches[0]
+    for b in branches[1:]:
+        pairs = pairs.unionByName(b)
     return pairs.groupBy("column_name").agg(
         F.sum("_n").alias("n_rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).alias("n_null"),
-        F.sum(F.when(F.col("blank"), F.col("_n")).otherwise(0)).alias("n_blank"),
-        F.count("value").alias("n_distinct"))
+        F.sum(F.when(F.col("_null"), F.col("_n")).otherwise(0)).alias("n_null"),
+        F.sum(F.when(F.col("_blank"), F.col("_n")).otherwise(0)).alias("n_blank"),
+        F.count(F.when(~F.col("_null"), 1)).alias("n_distinct"))
 
 
 def _profile_sql() -> str:
@@ -349,8 +351,10 @@ def feed_file_resends(lines: DataFrame) -> DataFrame:
     candidates = ranked.where(F.col("_pos") > 1).select("file_name", "original_file", "n_lines")
     copy = (lines.join(candidates, "file_name")
             .select("file_name", "original_file", "line_no", F.col("line").alias("_l1")))
-    orig = lines.select(F.col("file_name").alias("original_file"), "line_no",
-                        F.col("line").alias("_l2"))
+    originals = candidates.select(F.col("original_file").alias("file_name")).distinct()
+    orig = (lines.join(originals, "file_name", "left_semi")
+            .select(F.col("file_name").alias("original_file"), "line_no",
+                    F.col("line").alias("_l2")))
     same = (copy.join(orig, ["original_file", "line_no"])
             .groupBy("file_name", "original_file")
             .agg(F.count(F.when(F.col("_l1") == F.col("_l2"), 1)).alias("_same")))

@@ -65,6 +65,11 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     line counts of the same file's earlier splits, computed from a small
     per-split table; no file is gathered into one task.  ``received_at`` is
     the file's modification time.
+
+    The increasing id is stable for a file scan: the same files give the
+    same splits in the same partitions, read in the same order, so a task
+    that is run again (for instance after an executor is lost) numbers its
+    lines the same way.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("value").alias("line"),
@@ -72,8 +77,6 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.monotonically_increasing_id().alias("_id"))
-    from ordermill.session import durable
-    raw = durable(raw)
     blocks = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"),
                                                     F.min("_id").alias("_first"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
