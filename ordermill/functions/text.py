@@ -61,12 +61,26 @@ def fold_text(value: str | None, compose: bool = True) -> str | None:
 
 
 @F.pandas_udf(T.StringType())
-def name_key(values: pd.Series) -> pd.Series:
-    """Matching key of a name: trimmed, NFC-composed and case folded."""
+def _name_key(values: pd.Series) -> pd.Series:
     return values.map(lambda v: fold_text(v, compose=True), na_action="ignore")
 
 
 @F.pandas_udf(T.StringType())
-def label_key(values: pd.Series) -> pd.Series:
-    """Matching key of a label: trimmed and case folded, no recomposition."""
+def _label_key(values: pd.Series) -> pd.Series:
     return values.map(lambda v: fold_text(v, compose=False), na_action="ignore")
+
+
+# The keys are never null (a null name gets the empty key, which no reference
+# name has).  A nullable key would let the optimizer infer an "is not null"
+# filter from a join on it and push that filter, with the Python function
+# inside, below the aggregate that produced the distinct names -- running the
+# function once per order row instead of once per distinct name.
+
+def name_key(c: Column) -> Column:
+    """Matching key of a name: trimmed, NFC-composed and case folded."""
+    return F.coalesce(_name_key(c), F.lit(""))
+
+
+def label_key(c: Column) -> Column:
+    """Matching key of a label: trimmed and case folded, no recomposition."""
+    return F.coalesce(_label_key(c), F.lit(""))
