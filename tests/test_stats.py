@@ -76,10 +76,22 @@ def test_stratified_sample_sizes(orders):
 def test_bootstrap_interval_brackets_the_difference(orders):
     rows = models.bootstrap_revenue_difference_ci(orders, "Dairy", "Toys", replicates=200).collect()
     assert rows
+    two = orders.where("item_type IN ('Dairy', 'Toys') AND region IS NOT NULL "
+                       "AND total_revenue IS NOT NULL")
+    se = {r.region: math.sqrt(r.va / r.na + r.vb / r.nb) for r in two.groupBy("region").agg(
+        F.var_samp(F.when(F.col("item_type") == "Dairy", F.col("total_revenue"))).alias("va"),
+        F.count(F.when(F.col("item_type") == "Dairy", 1)).alias("na"),
+        F.var_samp(F.when(F.col("item_type") == "Toys", F.col("total_revenue"))).alias("vb"),
+        F.count(F.when(F.col("item_type") == "Toys", 1)).alias("nb")).collect()
+          if r.na >= 30 and r.nb >= 30}
+    assert se
     for r in rows:
-        if r.n_a >= 30 and r.n_b >= 30:
+        if r.region in se:
             assert r.ci_low <= r.mean_diff <= r.ci_high
             assert r.n_boot == 200
+            # The percentile interval is close to the normal-theory one.
+            width = (r.ci_high - r.ci_low) / (2 * 1.96 * se[r.region])
+            assert 0.6 < width < 1.5, (r.region, width)
 
 
 def _two_groups(spark, shift):
