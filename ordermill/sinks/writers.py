@@ -1,7 +1,7 @@
 """Text and partitioned writers for the reports.
 
-The four published text layouts, one per report.  Hadoop separates key and
-value with a tab, which is part of each layout:
+The four published text layouts, one per report; each keeps a tab between
+its key part and its value part:
 
 1. mean price:    ``{country}\\t\\t\\t{item_type}\\t\\t\\t{year}\\t\\t\\t\\t{avg}``
 2. units total:   ``{country} : {item_type} {year}\\t{total}``

@@ -1,4 +1,4 @@
-"""Delivered-file parsing against a plain-Python reference parser."""
+"""Delivered-file parsing against a plain-Python parser of the same rules."""
 
 import csv
 import datetime
@@ -86,7 +86,7 @@ def _row_key(row):
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_scan_and_rejects_match_reference(spark, data):
+def test_scan_and_rejects_match_python_parser(spark, data):
     folder = os.path.join(data_root(), data)
     lines = spark.read.parquet(f"{folder}/order_feed_lines.parquet")
     rows = [(r.file_name, r.line_no, r.line)
