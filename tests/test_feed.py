@@ -197,3 +197,61 @@ def test_ingest_is_exactly_once(spark, tmp_path):
     assert jobs.committed(spark, table, "orders").count() == loaded.count()
     jobs.ingest_feed(spark, extra, table)
     assert jobs.committed(spark, table, "orders").count() == 2 * loaded.count()
+
+
+def test_report_job_from_csv_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up delivered files: good lines, a bad units value and a blank line.
+    (landing / "a.csv").write_text("\n".join([
+        GOOD,
+        _variant(p9="30", p6="2020-12-31 23:59:59", p7="102"),
+        _variant(p9="5.0"),
+        "",
+    ]) + "\n")
+    (landing / "b.csv").write_text(_variant(p2="Borea", p9="20") + "\r\n")
+    prefix = str(tmp_path / "out" / "sales")
+    other = str(tmp_path / "out" / "other")
+    jobs.run_report_job(spark, str(landing), other, (2,))
+    jobs.run_report_job(spark, str(landing), prefix, (1, 2, 3, 4))
+    jobs.run_report_job(spark, str(landing), prefix, (1, 2, 3, 4))
+
+    def lines(folder):
+        out = []
+        for name in sorted(os.listdir(folder)):
+            if name.startswith("part-"):
+                with open(os.path.join(folder, name)) as fh:
+                    out += fh.read().splitlines()
+        return out
+
+    assert lines(prefix + "-que-2") == ["Aland : Tea 2020\t40", "Borea : Tea 2020\t20"]
+    assert lines(prefix + "-que-3") == ["Aland : Tea 2020\t30", "Aland : Tea 2020\t10",
+                                        "Borea : Tea 2020\t20", "Borea : Tea 2020\t20"]
+    assert lines(prefix + "-que-1") == ["Aland\t\t\tTea\t\t\t2020\t\t\t\t2.5",
+                                        "Borea\t\t\tTea\t\t\t2020\t\t\t\t2.5"]
+    assert len(lines(prefix + "-que-4")) == 2
+    rejects = spark.read.parquet(prefix + "-rejects").collect()
+    assert [(os.path.basename(r.file_name), r.line_no, r.reason) for r in rejects] == \
+        [("a.csv", 3, "units_sold")]
+    assert lines(other + "-que-2") == lines(prefix + "-que-2")
+    assert not os.path.exists(other + "-que-1")
+
+
+def test_ingest_can_skip_resent_files(spark, tmp_path):
+    # Made-up delivery: one file and a later copy of it under another name.
+    full = ("7,North,Aland,Tea,Online,H,2020-01-15 00:00:00,101,2020-01-20 00:00:00,"
+            "10,2.50,1.50,25.00,15.00,10.00")
+    second = full.replace(",101,", ",102,")
+    rows = [("f1.csv", 1, full, datetime.datetime(2023, 1, 1)),
+            ("f1.csv", 2, second, datetime.datetime(2023, 1, 1)),
+            ("f1_resend.csv", 1, full, datetime.datetime(2023, 1, 2)),
+            ("f1_resend.csv", 2, second, datetime.datetime(2023, 1, 2))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string, "
+                                        "received_at timestamp_ntz")
+    table = str(tmp_path / "t")
+    jobs.ingest_feed(spark, lines, table, skip_resends=True)
+    loaded = jobs.committed(spark, table, "orders")
+    assert sorted((r.source_file, r.order_id) for r in loaded.collect()) == \
+        [("f1.csv", 101), ("f1.csv", 102)]
+    manifest = spark.read.parquet(f"{table}/manifest")
+    assert {r.file_name for r in manifest.collect()} == {"f1.csv", "f1_resend.csv"}
