@@ -134,17 +134,29 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table_path: str,
 def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception as exc:  # a folder that does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except Exception as exc:  # a folder that does not exist yet, or has no files
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text \
+                or "UNABLE_TO_INFER_SCHEMA" in text:
             return None
         raise
 
 
+# Schemas of the two parts of an ingested table, for a part with no rows yet.
+PART_SCHEMAS = {
+    "orders": ", ".join(f"{name} {feed.SPARK_TYPES[kind]}" for _, name, kind in feed.LINE_FIELDS)
+    + ", source_file string, line_no bigint",
+    "quarantine": "file_name string, line_no bigint, line string, reason string",
+}
+
+
 def committed(spark: SparkSession, table_path: str, part: str) -> DataFrame:
     """Rows of ``orders`` or ``quarantine`` from batches the manifest names."""
-    manifest = spark.read.parquet(f"{table_path}/manifest")
+    manifest = _read_optional(spark, f"{table_path}/manifest")
+    data = _read_optional(spark, f"{table_path}/{part}")
+    if manifest is None or data is None:
+        return spark.createDataFrame([], PART_SCHEMAS[part])
     batches = manifest.select("load_batch").distinct()
-    data = spark.read.parquet(f"{table_path}/{part}")
     return data.join(F.broadcast(batches), "load_batch", "left_semi").drop("load_batch")
 
 

@@ -41,6 +41,10 @@ LINE_FIELDS = (
     (14, "total_profit", "decimal"),
 )
 FIELD_COUNT = len(LINE_FIELDS)
+
+# Spark type of each field kind.
+SPARK_TYPES = {"bigint": "bigint", "int": "int", "text": "string", "decimal": "double",
+               "datetime": "timestamp_ntz", "optional_datetime": "timestamp_ntz"}
 POSITION = {name: pos for pos, name, _ in LINE_FIELDS}
 KIND = {name: kind for _, name, kind in LINE_FIELDS}
 
