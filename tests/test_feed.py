@@ -255,3 +255,78 @@ def test_ingest_can_skip_resent_files(spark, tmp_path):
         [("f1.csv", 101), ("f1.csv", 102)]
     manifest = spark.read.parquet(f"{table}/manifest")
     assert {r.file_name for r in manifest.collect()} == {"f1.csv", "f1_resend.csv"}
+
+
+FULL_KINDS = (("record_no", "i64"), ("region", "text"), ("country", "text"),
+              ("item_type", "text"), ("sales_channel", "text"), ("order_priority", "text"),
+              ("order_date", "dt"), ("order_id", "i64"), ("ship_date", "optdt"),
+              ("units_sold", "i32"), ("unit_price", "dec"), ("unit_cost", "dec"),
+              ("total_revenue", "dec"), ("total_cost", "dec"), ("total_profit", "dec"))
+
+
+def ref_ingest(fields):
+    """Typed row of a fully loadable line, or the leftmost reason it is not."""
+    out = {}
+    for pos, (name, kind) in enumerate(FULL_KINDS):
+        raw = fields[pos] if pos < len(fields) else None
+        try:
+            if kind == "optdt":
+                if raw is None:
+                    raise ValueError("missing")
+                out[name] = None if raw == "" else ref_value("dt", raw)
+            else:
+                out[name] = ref_value(kind, raw)
+        except ValueError:
+            return None, name
+    if len(fields) > len(FULL_KINDS):
+        return None, feed.EXTRA_FIELDS_REASON
+    return out, None
+
+
+def test_ingest_matches_python_parser(spark, tmp_path):
+    folder = os.path.join(data_root(), "odd")
+    lines = spark.read.parquet(f"{folder}/order_feed_lines.parquet")
+    loaded_ref, bad_ref = {}, {}
+    for r in lines.collect():
+        fields = ref_parse(r.line)
+        if fields is None:
+            continue
+        row, reason = ref_ingest(fields)
+        if row is None:
+            bad_ref[(r.file_name, r.line_no)] = reason
+        else:
+            loaded_ref[(r.file_name, r.line_no)] = row
+    table = str(tmp_path / "t")
+    jobs.ingest_feed(spark, lines, table)
+    got = {(r.source_file, r.line_no): r.asDict()
+           for r in jobs.committed(spark, table, "orders").collect()}
+    assert set(got) == set(loaded_ref)
+    for key, row in loaded_ref.items():
+        for name, value in row.items():
+            assert got[key][name] == value, (key, name)
+    bad = {(r.file_name, r.line_no): r.reason
+           for r in jobs.committed(spark, table, "quarantine").collect()}
+    assert bad == bad_ref
+
+
+def test_upsert_keeps_the_latest_version(spark, tmp_path):
+    folder = os.path.join(data_root(), "sf0.001")
+    landed = spark.read.parquet(f"{folder}/landed_orders.parquet")
+    lines = spark.read.parquet(f"{folder}/order_feed_lines.parquet")
+    table, current = str(tmp_path / "t"), str(tmp_path / "current")
+    jobs.ingest_feed(spark, lines, table)
+    manifest = spark.read.parquet(f"{table}/manifest").select("file_name", "received_at")
+    changes = jobs.feed_as_current(jobs.committed(spark, table, "orders"), manifest)
+    base = jobs.landed_as_current(landed)
+    jobs.upsert_orders(spark, current, changes, base=base)
+    first = jobs.read_current(spark, current).collect()
+    jobs.upsert_orders(spark, current, changes)
+    second = jobs.read_current(spark, current).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    best = {}
+    for r in base.unionByName(changes).collect():
+        key = (r.loaded_at, r.record_no)
+        if r.order_id not in best or key > (best[r.order_id].loaded_at,
+                                           best[r.order_id].record_no):
+            best[r.order_id] = r
+    assert {r.order_id: tuple(r) for r in second} == {k: tuple(v) for k, v in best.items()}
