@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import feed_reports
 from ordermill.operators import reports as report_ops
-from ordermill.session import work_path
+from ordermill.functions.columns import month_start
+from ordermill.operators.joins import small_side
+from ordermill.session import durable, work_path
 from ordermill.sinks import writers
 from ordermill.sources import feed
 from ordermill.sources.tables import landed_orders, order_feed_lines
@@ -176,37 +178,42 @@ def latest_per_order(candidates: DataFrame) -> DataFrame:
 
 
 def upsert_orders(spark: SparkSession, table_path: str, changes: DataFrame,
-                  base: DataFrame | None = None) -> int:
+                  base: DataFrame | None = None) -> None:
     """Merge ``changes`` into the current-orders table at ``table_path``.
 
-    The table is a series of full versions ``version=<k>`` plus a
-    ``versions`` log; a version becomes current once logged.  The new version
-    is the latest row per order id over the current version (or ``base`` on
-    the first run) and ``changes``.  Merging the same changes again yields
-    the same rows.  Returns the new version number.
+    The table is partitioned by ``order_month``.  A run rewrites only the
+    months it touches: those of the incoming rows and those holding a
+    current version of a changed order id (found from a scan of two
+    columns).  Their rows and the changes are reduced to the latest version
+    per order id, checkpointed, and written with dynamic partition
+    overwrite, which replaces exactly those month folders.  On the first
+    run the table is built from ``base`` and ``changes``.  Merging the same
+    changes again rewrites the same rows.  A month left with no rows by a
+    restatement that moved its orders to other months keeps its old folder.
     """
-    log = _read_optional(spark, f"{table_path}/versions")
-    if log is None:
-        current = base.select(*CURRENT_COLUMNS) if base is not None else None
-        version = 1
-    else:
-        last = log.agg(F.max("version")).first()[0]
-        current = spark.read.parquet(f"{table_path}/data/version={last}")
-        version = last + 1
-    merged = changes.select(*CURRENT_COLUMNS)
-    if current is not None:
-        merged = current.select(*CURRENT_COLUMNS).unionByName(merged)
-    latest_per_order(merged).write.mode("overwrite").parquet(
-        f"{table_path}/data/version={version}")
-    (spark.createDataFrame([(version,)], "version int")
-     .withColumn("committed_at", F.current_timestamp().cast("timestamp_ntz"))
-     .write.mode("append").parquet(f"{table_path}/versions"))
-    return version
+    incoming = changes.select(*CURRENT_COLUMNS).withColumn("order_month",
+                                                           month_start("order_date"))
+    current = _read_optional(spark, table_path)
+    if current is None:
+        start = incoming
+        if base is not None:
+            start = base.select(*CURRENT_COLUMNS).withColumn(
+                "order_month", month_start("order_date")).unionByName(incoming)
+        latest_per_order(start).write.mode("overwrite").partitionBy("order_month") \
+            .parquet(table_path)
+        return
+    changed_ids = incoming.select("order_id").distinct()
+    months = (current.select("order_id", "order_month")
+              .join(changed_ids, "order_id", "left_semi").select("order_month")
+              .union(incoming.select("order_month")).distinct())
+    touched = current.join(small_side(months), "order_month", "left_semi")
+    merged = durable(latest_per_order(touched.unionByName(incoming)))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("order_month").parquet(table_path))
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    last = spark.read.parquet(f"{table_path}/versions").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{table_path}/data/version={last}")
+    return spark.read.parquet(table_path).select(*CURRENT_COLUMNS)
 
 
 def landed_as_current(landed: DataFrame) -> DataFrame:
