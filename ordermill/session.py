@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -106,7 +107,13 @@ def durable(df):
         if not spark_of(df).sparkContext.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} is not set")
     ensure_checkpoint_dir(spark_of(df))
-    return df.checkpoint(eager=True)
+    # Persist first: the checkpoint writes the computed partitions instead of
+    # computing the plan a second time.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def spark_of(df) -> SparkSession:

@@ -213,12 +213,13 @@ def leftmost_bad(used: tuple[str, ...], min_fields: int = 0,
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy parsing at least one partition per core.
 
-    A large input already arrives in many splits and is left as it is; a
-    narrow one (a few big files, one row group) is spread round-robin so
-    the parse does not run on a single core.
+    An input of many files already arrives in many splits and is left as it
+    is; one read from fewer files than cores (a landed lines table can be a
+    single row group) is spread round-robin so the parse does not run on a
+    single core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 
