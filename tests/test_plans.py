@@ -11,7 +11,10 @@ from ordermill.plans import reports as plan_reports
 
 
 def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return buffer.getvalue()
 
 
 @pytest.fixture(scope="module")
