@@ -40,11 +40,7 @@ def rejects_folder(prefix: str) -> str:
     return f"{prefix}-rejects"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of delivered files: a landed lines table (Parquet) or raw files."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
-    return feed.read_delivered_files(spark, path)
+read_lines = feed.read_lines
 
 
 def publish_reports(spark: SparkSession, lines: DataFrame, output_prefix: str,

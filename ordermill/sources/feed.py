@@ -92,6 +92,21 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
             .select("file_name", line_no.alias("line_no"), "line", "received_at"))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of delivered files: a landed lines table (a path ending in
+    ``.parquet``) or a folder of raw delivered files."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_delivered_files(spark, path)
+
+
+def read_sales_csv(spark: SparkSession, path: str, header: bool = False,
+                   on_error: str = "drop") -> DataFrame:
+    """Typed order rows of the delivered files at ``path`` (see
+    :func:`sales_csv_scan`)."""
+    return sales_csv_scan(read_lines(spark, path), on_error=on_error, header=header)
+
+
 # ----------------------------------------------------------------- cleaning
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -236,14 +251,21 @@ SCAN_FIELDS = ("region", "country", "item_type", "order_date", "order_id", "unit
                "unit_price", "total_profit")
 
 
-def sales_csv_scan(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def skip_headers(lines: DataFrame, header: bool) -> DataFrame:
+    """Without the first line of every file when files start with a header."""
+    return lines.where(F.col("line_no") > 1) if header else lines
+
+
+def sales_csv_scan(lines: DataFrame, on_error: str = "drop", header: bool = False) -> DataFrame:
     """Typed order rows from delivered lines, with the fixed positional layout.
 
     ``on_error="drop"`` leaves out lines where any of the eight used fields
     is missing or does not parse; ``on_error="fail"`` stops the job at the
-    first such value with an error naming the column, file and line.
+    first such value with an error naming the column, file and line.  With
+    ``header`` the first line of every file is skipped; without it a header
+    line is a bad line (its order date does not parse).
     """
-    parsed = with_typed_fields(parse_lines(lines), SCAN_FIELDS)
+    parsed = with_typed_fields(parse_lines(skip_headers(lines, header)), SCAN_FIELDS)
     if on_error == "drop":
         ok = F.lit(True)
         for name in SCAN_FIELDS:
@@ -260,9 +282,9 @@ def sales_csv_scan(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     return parsed.select(*cols)
 
 
-def sales_csv_rejects(lines: DataFrame) -> DataFrame:
+def sales_csv_rejects(lines: DataFrame, header: bool = False) -> DataFrame:
     """Every non-blank line that the scan drops, with its leftmost bad field."""
-    parsed = with_typed_fields(parse_lines(lines), SCAN_FIELDS)
+    parsed = with_typed_fields(parse_lines(skip_headers(lines, header)), SCAN_FIELDS)
     reason = leftmost_bad(SCAN_FIELDS)
     return (parsed.select("file_name", "line_no", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))

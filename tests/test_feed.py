@@ -360,3 +360,12 @@ def test_upsert_rewrites_only_touched_months(spark, tmp_path):
     got = jobs.read_current(spark, current).where(F.col("order_id") == row["order_id"]).collect()
     assert len(got) == 1 and got[0].units_sold == 7
     assert jobs.read_current(spark, current).count() == base.select("order_id").distinct().count()
+
+
+def test_header_option_skips_first_lines(spark):
+    rows = [("f.csv", 1, "Region,Country,Item Type,a,b,Order Date,Order ID"),
+            ("f.csv", 2, GOOD)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    assert feed.sales_csv_scan(lines, header=True).count() == 1
+    assert feed.sales_csv_rejects(lines, header=True).count() == 0
+    assert [r.reason for r in feed.sales_csv_rejects(lines).collect()] == ["order_date"]
