@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a derived table may have to be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest number of rows a derived table may have to be broadcast: about the
+# size of Spark's default 10 MB broadcast threshold for rows of ~100 bytes.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
