@@ -231,10 +231,7 @@ def feed_as_current(ingested: DataFrame, files: DataFrame) -> DataFrame:
 
 def _feed_report(spark: SparkSession, folder: str, report: int) -> DataFrame:
     prefix = work_path(spark, "reports") + "/out"
-    lines = order_feed_lines(spark, folder)
-    publish_reports(spark, lines, prefix, (report,))
-    rows = feed_reports.typed_report_rows(feed.parse_lines(lines), (report,))
-    return feed_reports.build_report(rows, report)
+    return publish_reports(spark, order_feed_lines(spark, folder), prefix, (report,))[report]
 
 
 def avg_price_report_job(spark: SparkSession, folder: str) -> DataFrame:
