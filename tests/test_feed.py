@@ -369,3 +369,61 @@ def test_header_option_skips_first_lines(spark):
     assert feed.sales_csv_scan(lines, header=True).count() == 1
     assert feed.sales_csv_rejects(lines, header=True).count() == 0
     assert [r.reason for r in feed.sales_csv_rejects(lines).collect()] == ["order_date"]
+
+
+def _python_reports(rows):
+    """The four reports over delivered lines, computed in plain Python."""
+    sums, units, extremes, candidates = {}, {}, {}, set()
+    for line in rows:
+        fields = ref_parse(line)
+        if fields is None or len(fields) < 15:
+            continue
+        try:
+            when = ref_value("dt", fields[6])
+        except ValueError:
+            continue
+        key = (fields[2], fields[3], when.year)
+        try:
+            price = ref_value("dec", fields[10])
+            total, n = sums.get(key, (0, 0))
+            sums[key] = (total + round(price * 100), n + 1)
+        except ValueError:
+            pass
+        try:
+            u = ref_value("i32", fields[9])
+            units[key] = units.get(key, 0) + u
+            lo, hi = extremes.get(key, (u, u))
+            extremes[key] = (min(lo, u), max(hi, u))
+        except ValueError:
+            pass
+        try:
+            candidates.add((when.year, ref_value("i64", fields[7]), ref_value("dec", fields[14])))
+        except ValueError:
+            pass
+    avg = {k: (t / 100) / n for k, (t, n) in sums.items()}
+    top = {}
+    for year, oid, profit in sorted(candidates, key=lambda c: (-c[2], -c[1])):
+        top.setdefault(year, [])
+        if len(top[year]) < 10:
+            top[year].append((oid, profit))
+    return avg, units, extremes, top
+
+
+def test_report_jobs_match_python(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    lines = spark.read.parquet(f"{folder}/order_feed_lines.parquet")
+    avg, units, extremes, top = _python_reports([r.line for r in lines.collect()])
+    key = ("country", "item_type", "order_year")
+    got_avg = {tuple(r[k] for k in key): r.avg_unit_price
+               for r in jobs.avg_price_report_job(spark, folder).collect()}
+    assert set(got_avg) == set(avg)
+    for k, v in avg.items():
+        assert got_avg[k] == pytest.approx(v, rel=1e-12)
+    assert {tuple(r[k] for k in key): r.total_units_sold
+            for r in jobs.units_total_report_job(spark, folder).collect()} == units
+    assert {tuple(r[k] for k in key): (r.min_units_sold, r.max_units_sold)
+            for r in jobs.units_extremes_report_job(spark, folder).collect()} == extremes
+    got_top = {}
+    for r in jobs.top_profit_report_job(spark, folder).orderBy("order_year", "profit_rank").collect():
+        got_top.setdefault(r.order_year, []).append((r.order_id, r.total_profit))
+    assert got_top == top
