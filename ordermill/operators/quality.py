@@ -69,19 +69,21 @@ def order_latest_version(orders: DataFrame) -> DataFrame:
     """The current version of each order id: latest ``ingested_at``, then the
     larger ``record_no``; ``n_versions`` counts distinct record numbers.
 
-    One exchange on ``order_id``: ``dense_rank`` over (ingested_at,
-    record_no) gives exact copies one rank, so the largest rank in the
-    partition is the number of distinct versions.
+    Exact copies are collapsed first by a ``distinct`` that aggregates
+    map-side, so a large group of copies crosses the exchange as at most one
+    row per task; the window on ``order_id`` then sees one row per version.
     """
     w = Window.partitionBy("order_id").orderBy(F.col("ingested_at").desc(),
                                                F.col("record_no").desc())
-    ranked = (orders.select("order_id", "record_no", "ingested_at", "units_sold",
-                            "unit_price", "total_profit")
-              .withColumn("_rank", F.dense_rank().over(w))
+    versions = orders.select("order_id", "record_no", "ingested_at", "units_sold",
+                             "unit_price", "total_profit").distinct()
+    by_record = Window.partitionBy("order_id").orderBy("record_no")
+    ranked = (versions
+              .withColumn("_rec", F.dense_rank().over(by_record))
               .withColumn("n_versions",
-                          F.max("_rank").over(Window.partitionBy("order_id")).cast("bigint"))
+                          F.max("_rec").over(Window.partitionBy("order_id")).cast("bigint"))
               .withColumn("_row", F.row_number().over(w)))
-    return ranked.where(F.col("_row") == 1).drop("_rank", "_row")
+    return ranked.where(F.col("_row") == 1).drop("_row", "_rec")
 
 
 ORDER_LATEST_VERSION_SQL = """

@@ -12,9 +12,10 @@ a null key is a group of its own.
 
 Plans: each aggregation is ``HashAggregate -> Exchange -> HashAggregate``, so
 every map task pre-aggregates before the shuffle and only one row per group
-and task moves.  The top-N uses ``dense_rank`` with a row limit, which Spark
-turns into a partial ``WindowGroupLimit`` before the exchange: each task
-forwards at most ``n`` candidates per year.
+and task moves.  The top-N first collapses repeated candidates with a
+map-side partial ``distinct``, then ranks with ``row_number`` under a limit,
+which Spark turns into a partial ``WindowGroupLimit`` before the exchange:
+each task forwards at most ``n`` candidates per year.
 """
 
 from __future__ import annotations
@@ -181,22 +182,22 @@ WHERE total_profit IS NOT NULL
 def rank_top_profits(candidates: DataFrame, n: int, partition_cols: tuple[str, ...]) -> DataFrame:
     """Best ``n`` distinct (order_id, total_profit) rows per partition.
 
-    ``candidates`` may hold repeated rows.  ``dense_rank`` over
-    (profit desc, order_id desc) gives repeats one rank, so the limit can run
-    before de-duplication: each map task keeps at most ``n`` ranks per
-    partition, the exchange moves only those, and the final ``distinct``
-    works on at most ``n`` rows per partition and task.
+    ``candidates`` may hold repeated rows.  They are collapsed first: the
+    ``distinct`` aggregates map-side, so even a group of copies holding a
+    large share of all rows crosses the exchange as at most one row per
+    task.  The distinct rows are then ranked with ``row_number`` under a
+    limit, which Spark runs as a partial ``WindowGroupLimit`` before the
+    second exchange: each task forwards at most ``n`` rows per partition.
     """
     order = [F.col("total_profit").desc(), F.col("order_id").desc()]
     spec = Window.partitionBy(*partition_cols).orderBy(*order) if partition_cols \
         else Window.orderBy(*order)
     return (candidates
             .where(F.col("total_profit").isNotNull())
-            .withColumn("profit_rank", F.dense_rank().over(spec))
-            .where(F.col("profit_rank") <= n)
-            .select(*partition_cols, "order_id", "total_profit",
-                    F.col("profit_rank").cast("int").alias("profit_rank"))
-            .distinct())
+            .select(*partition_cols, "order_id", "total_profit")
+            .distinct()
+            .withColumn("profit_rank", F.row_number().over(spec).cast("int"))
+            .where(F.col("profit_rank") <= n))
 
 
 def top_orders_by_profit(orders: DataFrame, n: int = 10) -> DataFrame:

@@ -166,10 +166,14 @@ CURRENT_COLUMNS = ("order_id", "record_no", "country", "item_type", "order_date"
 
 def latest_per_order(candidates: DataFrame) -> DataFrame:
     """Keep, per order id, the version with the latest load time, then the
-    larger record number (remaining ties are identical copies)."""
+    larger record number (remaining ties are identical copies).
+
+    Copies are collapsed first by a map-side ``distinct``, so the window on
+    ``order_id`` sees one row per version however many copies were loaded.
+    """
     w = Window.partitionBy("order_id").orderBy(F.col("loaded_at").desc(),
                                                F.col("record_no").desc())
-    return (candidates.withColumn("_rn", F.row_number().over(w))
+    return (candidates.distinct().withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
