@@ -104,10 +104,10 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table_path: str,
             return None
         batch = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") \
             + "-" + uuid.uuid4().hex[:8]
-        todo = lines.join(pending.select("file_name"), "file_name", "left_semi")
+        todo = lines.join(small_side(pending.select("file_name")), "file_name", "left_semi")
         if skip_resends:
             from ordermill.operators.quality import feed_file_resends
-            resent = feed_file_resends(lines).select("file_name")
+            resent = small_side(feed_file_resends(lines).select("file_name"))
             todo = todo.join(resent, "file_name", "left_anti")
         parsed = feed.typed_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -225,6 +225,7 @@ def landed_as_current(landed: DataFrame) -> DataFrame:
 
 def feed_as_current(ingested: DataFrame, files: DataFrame) -> DataFrame:
     """Loaded feed rows with the receive time of their file as load time."""
+    files = small_side(files)
     return (ingested.join(files, ingested["source_file"] == files["file_name"])
             .select("order_id", "record_no", "country", "item_type", "order_date",
                     "units_sold", "unit_price", "total_revenue", "total_profit",
