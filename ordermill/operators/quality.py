@@ -479,3 +479,30 @@ z AS (SELECT country, order_month, n_rows, CAST(s1 AS DOUBLE) / CAST(m AS DOUBLE
 SELECT country, order_month, n_rows, (n_rows - mean) / sd AS z FROM z
 WHERE sd > 0 AND abs(n_rows - mean) > 3 * sd
 """
+
+
+def restated_orders_by_country(orders: DataFrame) -> DataFrame:
+    """Orders restated at least once (more than one record number), per
+    country of their current version, with the restated share."""
+    latest = order_latest_version(orders.select(
+        "order_id", "record_no", "ingested_at", "units_sold", "unit_price", "total_profit"))
+    current_country = (orders.select("record_no", "country").distinct())
+    per_order = latest.select("order_id", "record_no", "n_versions").join(
+        current_country, "record_no")
+    return (per_order.groupBy("country")
+            .agg(F.count(F.lit(1)).alias("n_orders"),
+                 F.count(F.when(F.col("n_versions") > 1, 1)).alias("n_restated"))
+            .withColumn("restated_share", F.col("n_restated") / F.col("n_orders")))
+
+
+RESTATED_ORDERS_BY_COUNTRY_SQL = """
+WITH v AS (
+  SELECT order_id, record_no, country,
+         row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, record_no DESC) AS rn,
+         COUNT(DISTINCT record_no) OVER (PARTITION BY order_id) AS n_versions
+  FROM (SELECT DISTINCT order_id, record_no, ingested_at, country FROM landed_orders))
+SELECT country, COUNT(*) AS n_orders, COUNT(*) FILTER (WHERE n_versions > 1) AS n_restated,
+       CAST(COUNT(*) FILTER (WHERE n_versions > 1) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE)
+         AS restated_share
+FROM v WHERE rn = 1 GROUP BY country
+"""

@@ -390,3 +390,23 @@ SELECT CAST(isodow(order_date) AS INTEGER) AS weekday, COUNT(*) AS n_rows,
        CAST(SUM(CAST(total_revenue AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue
 FROM landed_orders GROUP BY ALL
 """
+
+
+def unshipped_orders_by_priority(orders: DataFrame) -> DataFrame:
+    """Records not yet shipped (no ship date) and their units, per region,
+    order priority and order year, each record counted once."""
+    records = (orders.where(F.col("ship_date").isNull())
+               .select("record_no", "region", "order_priority", "order_date", "units_sold")
+               .distinct())
+    return (records.groupBy("region", "order_priority", order_year().alias("order_year"))
+            .agg(F.count(F.lit(1)).alias("n_unshipped"),
+                 F.sum(F.col("units_sold").cast("bigint")).alias("units_unshipped")))
+
+
+UNSHIPPED_ORDERS_BY_PRIORITY_SQL = """
+SELECT region, order_priority, CAST(year(order_date) AS INTEGER) AS order_year,
+       COUNT(*) AS n_unshipped, CAST(SUM(units_sold) AS BIGINT) AS units_unshipped
+FROM (SELECT DISTINCT record_no, region, order_priority, order_date, units_sold
+      FROM landed_orders WHERE ship_date IS NULL)
+GROUP BY ALL
+"""

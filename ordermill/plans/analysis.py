@@ -95,3 +95,7 @@ def revenue_difference_all_item_pairs(spark: SparkSession, folder: str) -> DataF
 
 def revenue_anova_by_item(spark: SparkSession, folder: str) -> DataFrame:
     return regional.revenue_anova_by_item(landed_orders(spark, folder))
+
+
+def unshipped_orders_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.unshipped_orders_by_priority(landed_orders(spark, folder))

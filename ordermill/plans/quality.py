@@ -67,3 +67,7 @@ def price_outlier_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return quality.monthly_volume_anomalies(landed_orders(spark, folder))
+
+
+def restated_orders_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.restated_orders_by_country(landed_orders(spark, folder))
