@@ -57,12 +57,36 @@ def exact_mean(c: str | Column) -> Column:
     return F.try_divide(F.sum(cents(c)).cast("double"), F.count(col(c)).cast("double"))
 
 
-def micros_between(start: str | Column, end: str | Column) -> Column:
-    """Microseconds from ``start`` to ``end`` (negative if end is earlier).
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ wall-clock value.
 
-    Works on TIMESTAMP_NTZ values as written, without a time zone shift.
+    Built from the value's own date and clock fields, so no session time
+    zone is involved (a wall-clock time inside a daylight-saving gap of the
+    session zone is not shifted).
     """
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    c = col(c)
+    return (F.unix_date(F.to_date(c)).cast("bigint") * F.lit(MICROS_PER_DAY)
+            + (F.hour(c) * 3600 + F.minute(c) * 60).cast("bigint") * F.lit(1_000_000)
+            + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint"))
+
+
+def ntz_from_epoch_micros(micros: Column) -> Column:
+    """The TIMESTAMP_NTZ wall-clock value ``micros`` after 1970-01-01 00:00:00."""
+    days = F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
+    day = F.date_from_unix_date(days)
+    rest = micros - days.cast("bigint") * F.lit(MICROS_PER_DAY)
+    hour = F.floor(rest / F.lit(3_600_000_000)).cast("int")
+    minute = F.floor((rest % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int")
+    second = ((rest % F.lit(60_000_000)).cast("decimal(20,0)") / F.lit(1_000_000)) \
+        .cast("decimal(16,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute,
+                                second)
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (negative if end is earlier),
+    for TIMESTAMP_NTZ values as written."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
@@ -87,18 +111,13 @@ def share(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
-_EPOCH_NTZ = "1970-01-01 00:00:00"
-
-
 def ntz_to_instant(c: str | Column) -> Column:
     """A TIMESTAMP_NTZ wall-clock value as the TIMESTAMP instant with that
     wall clock in UTC, whatever the session time zone (event-time watermarks
     and windows need TIMESTAMP)."""
-    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, col(c)))
+    return F.timestamp_micros(epoch_micros(c))
 
 
 def instant_to_ntz(c: str | Column) -> Column:
     """Inverse of :func:`ntz_to_instant`."""
-    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col(c)), epoch)
+    return ntz_from_epoch_micros(F.unix_micros(col(c)))
