@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import feed_reports
 from ordermill.operators import reports as report_ops
-from ordermill.functions.columns import month_start
+from ordermill.functions.columns import instant_to_ntz, month_start
 from ordermill.operators.joins import small_side
 from ordermill.session import durable, work_path
 from ordermill.sinks import writers
@@ -122,7 +122,7 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table_path: str,
         finally:
             parsed.unpersist()
         (pending.withColumn("load_batch", F.lit(batch))
-         .withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz"))
+         .withColumn("loaded_at", instant_to_ntz(F.current_timestamp()))
          .write.mode("append").parquet(manifest_path))
         return batch
     finally:

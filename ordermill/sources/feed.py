@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import instant_to_ntz
+
 # Position, column name and kind of the fifteen fields of an order line.
 LINE_FIELDS = (
     (0, "record_no", "bigint"),
@@ -68,7 +70,7 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     row's position inside its split (a per-partition increasing id) plus the
     line counts of the same file's earlier splits, computed from a small
     per-split table; no file is gathered into one task.  ``received_at`` is
-    the file's modification time.
+    the file's modification time as a UTC wall-clock value.
 
     The increasing id is stable for a file scan: the same files give the
     same splits in the same partitions, read in the same order, so a task
@@ -79,7 +81,7 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        instant_to_ntz(F.col("_metadata.file_modification_time")).alias("received_at"),
         F.monotonically_increasing_id().alias("_id"))
     blocks = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"),
                                                     F.min("_id").alias("_first"))

@@ -3,7 +3,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import duck, frames_equal
 from ordermill.functions.columns import (
