@@ -260,11 +260,10 @@ def top_profit_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_reports_publish_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish all four reports twice to one prefix; count the lines written."""
+    """Publish all four reports from one read of the delivered lines and
+    count the lines written to each output folder."""
     prefix = work_path(spark, "reports") + "/out"
-    lines = order_feed_lines(spark, folder)
-    for _ in range(2):
-        publish_reports(spark, lines, prefix, (1, 2, 3, 4))
+    publish_reports(spark, order_feed_lines(spark, folder), prefix, (1, 2, 3, 4))
     counts = None
     for r in (1, 2, 3, 4):
         c = (spark.read.text(report_folder(prefix, r))

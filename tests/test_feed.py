@@ -427,3 +427,15 @@ def test_report_jobs_match_python(spark):
     for r in jobs.top_profit_report_job(spark, folder).orderBy("order_year", "profit_rank").collect():
         got_top.setdefault(r.order_year, []).append((r.order_id, r.total_profit))
     assert got_top == top
+
+
+def test_publishing_twice_gives_the_same_counts(spark, tmp_path):
+    folder = os.path.join(data_root(), "sf0.001")
+    lines = spark.read.parquet(f"{folder}/order_feed_lines.parquet")
+    prefix = str(tmp_path / "sales")
+    counts = []
+    for _ in range(2):
+        jobs.publish_reports(spark, lines, prefix)
+        counts.append([spark.read.text(jobs.report_folder(prefix, r)).count() for r in (1, 2, 3, 4)])
+    assert counts[0] == counts[1]
+    assert counts[0][2] == 2 * counts[0][1]
