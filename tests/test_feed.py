@@ -439,3 +439,16 @@ def test_publishing_twice_gives_the_same_counts(spark, tmp_path):
         counts.append([spark.read.text(jobs.report_folder(prefix, r)).count() for r in (1, 2, 3, 4)])
     assert counts[0] == counts[1]
     assert counts[0][2] == 2 * counts[0][1]
+
+
+def test_command_line(spark, tmp_path):
+    from ordermill.__main__ import main
+    folder = os.path.join(data_root(), "sf0.001")
+    prefix = str(tmp_path / "cli" / "sales")
+    assert main(["publish", f"{folder}/order_feed_lines.parquet", prefix, "--reports", "2,4"]) == 0
+    assert spark.read.text(prefix + "-que-2").count() > 0
+    assert spark.read.text(prefix + "-que-4").count() > 0
+    assert not os.path.exists(prefix + "-que-1")
+    table = str(tmp_path / "cli" / "orders")
+    assert main(["ingest", f"{folder}/order_feed_lines.parquet", table]) == 0
+    assert jobs.committed(spark, table, "orders").count() > 0
