@@ -452,3 +452,23 @@ def test_command_line(spark, tmp_path):
     table = str(tmp_path / "cli" / "orders")
     assert main(["ingest", f"{folder}/order_feed_lines.parquet", table]) == 0
     assert jobs.committed(spark, table, "orders").count() > 0
+
+
+def test_resent_files_are_found(spark):
+    from ordermill.operators.quality import feed_file_resends
+    t1, t2 = datetime.datetime(2023, 1, 1), datetime.datetime(2023, 1, 2)
+    # Made-up deliveries: a later copy, a copy at the same instant, a copy
+    # with its lines in another order and a different file of equal length.
+    files = {
+        ("a.csv", t1): ["l1", "l2", "l3"],
+        ("a_resend.csv", t2): ["l1", "l2", "l3"],
+        ("0_same_time.csv", t1): ["l1", "l2", "l3"],
+        ("shuffled.csv", t2): ["l2", "l1", "l3"],
+        ("other.csv", t2): ["x1", "x2", "x3"],
+    }
+    rows = [(name, i + 1, line, t) for (name, t), body in files.items()
+            for i, line in enumerate(body)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string, "
+                                        "received_at timestamp_ntz")
+    got = {(r.file_name, r.original_file, r.n_lines) for r in feed_file_resends(lines).collect()}
+    assert got == {("a.csv", "0_same_time.csv", 3), ("a_resend.csv", "0_same_time.csv", 3)}
