@@ -8,6 +8,7 @@ item type are taken verbatim (an empty field stays empty).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,8 @@ def typed_report_rows(parsed: DataFrame, reports: tuple[int, ...]) -> DataFrame:
     usability flag per report.  Meant to be persisted and shared."""
     typed = with_typed_fields(parsed, used_fields(reports))
     cols = [F.col("file_name"), F.col("line_no"),
-            raw_field(2).alias("country"), raw_field(3).alias("item_type")]
+            raw_field(2).alias("country"), raw_field(3).alias("item_type"),
+            ((F.col("n_fields") >= FIELD_COUNT) & field_ok("order_date")).alias("n_fields_ok")]
     cols += [F.col(name) for name in used_fields(reports)]
     for r in reports:
         cols.append(report_ok(r).alias(f"_ok{r}"))
@@ -79,6 +81,38 @@ def top_profit_report(rows: DataFrame, n: int = 10) -> DataFrame:
                             n, ("order_year",))
 
 
+def group_reports(rows: DataFrame, reports: tuple[int, ...]) -> dict[int, DataFrame]:
+    """Reports 1-3 from a single aggregate of the usable lines.
+
+    They share the key (country, item type, year) and differ only in which
+    lines they may use, so one pass computes every measure with conditional
+    aggregates and a per-report count of usable lines; a report keeps the
+    groups where that count is positive.  The aggregate (one row per group)
+    is persisted and shared by the returned reports.
+    """
+    dated = (rows.where(F.col("n_fields_ok"))
+             .withColumn("order_year", F.year("order_date").cast("int")))
+    aggs = []
+    if 1 in reports:
+        aggs += [exact_mean(F.when(F.col("_ok1"), F.col("unit_price"))).alias("avg_unit_price"),
+                 F.count(F.when(F.col("_ok1"), 1)).alias("_n1")]
+    if 2 in reports or 3 in reports:
+        units = F.when(F.col("_ok2") if 2 in reports else F.col("_ok3"), F.col("units_sold"))
+        aggs += [F.sum(units.cast("bigint")).alias("total_units_sold"),
+                 F.max(units).alias("max_units_sold"), F.min(units).alias("min_units_sold"),
+                 F.count(units).alias("_n2")]
+    combined = dated.groupBy(*REPORT_KEY).agg(*aggs).persist(StorageLevel.MEMORY_AND_DISK)
+    out = {}
+    if 1 in reports:
+        out[1] = combined.where("_n1 > 0").select(*REPORT_KEY, "avg_unit_price")
+    if 2 in reports:
+        out[2] = combined.where("_n2 > 0").select(*REPORT_KEY, "total_units_sold")
+    if 3 in reports:
+        out[3] = combined.where("_n2 > 0").select(*REPORT_KEY, "max_units_sold",
+                                                  "min_units_sold")
+    return out
+
+
 def build_report(rows: DataFrame, report: int) -> DataFrame:
     if report == 1:
         return avg_price_report(rows)

@@ -56,15 +56,18 @@ def publish_reports(spark: SparkSession, lines: DataFrame, output_prefix: str,
     reports = tuple(sorted(set(reports)))
     rows = feed_reports.typed_report_rows(feed.parse_lines(lines), reports)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    grouped = [r for r in reports if r in (1, 2, 3)]
     try:
         (feed_reports.rejected_lines(rows).write.mode("overwrite")
          .parquet(rejects_folder(output_prefix)))
         results = {}
+        if grouped:
+            results.update(feed_reports.group_reports(rows, tuple(grouped)))
+        if 4 in reports:
+            results[4] = feed_reports.build_report(rows, 4)
         for r in reports:
-            report_df = feed_reports.build_report(rows, r)
-            shaped = LAYOUT_LINES[r](feed_reports.report_long_form(report_df, r))
+            shaped = LAYOUT_LINES[r](feed_reports.report_long_form(results[r], r))
             writers.write_text(writers.sorted_lines(shaped, r), report_folder(output_prefix, r))
-            results[r] = report_df
     finally:
         rows.unpersist()
     return results
