@@ -76,3 +76,16 @@ def test_results_do_not_depend_on_partitioning(orders):
     a = reports.yearly_group_summary(orders).collect()
     b = reports.yearly_group_summary(orders.repartition(13, "record_no")).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_positions_over_many_partitions(spark):
+    from ordermill.operators.ordering import with_position
+    df = spark.range(0, 5000, 1, 20).select(((F.col("id") * 7919) % 5000).alias("k"),
+                                            (F.col("id") % 3).alias("g"))
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = with_position(df, [F.col("k").asc()]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert sorted(r.position for r in got) == list(range(1, 5001))
+    assert all(r.position == r.k + 1 for r in got)
