@@ -56,14 +56,18 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one if unset.
 
-    Only sessions without a configured folder (local runs and tests) get a
-    new temporary folder; a cluster's setting is never replaced.
+    Only local-mode sessions without a configured folder (local runs and
+    tests) get a new temporary folder; on a cluster an unset folder is an
+    error, and a configured one is never replaced.
     """
     current = checkpoint_dir(spark)
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            f"{CHECKPOINT_CONF} is not set; configure a shared folder for checkpoints")
     folder = tempfile.mkdtemp(prefix="ordermill-ckpt-")
     spark.sparkContext.setCheckpointDir(folder)
     _LOCAL_FOLDERS[id(spark.sparkContext)] = folder
@@ -83,17 +87,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the shared checkpoint folder.
 
-    Used for outputs a query writes and reads back (exports, checkpoints of
-    streaming demos).  On a cluster it raises when the session names no
-    checkpoint folder, so nothing lands on a machine-local disk by accident;
-    a local-mode session gets a temporary folder instead.
+    Used for outputs a query writes and reads back (exports, ingest tables,
+    streaming checkpoints).  On a cluster it raises when the session names
+    no checkpoint folder, so nothing lands on a machine-local disk by
+    accident; a local-mode session gets a temporary folder instead.
     """
-    base = checkpoint_dir(spark)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; configure a shared folder for job outputs")
-        base = ensure_checkpoint_dir(spark)
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/ordermill/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -103,9 +102,6 @@ def durable(df):
     A reliable checkpoint survives the loss of executors, unlike a local
     checkpoint, and gives every later use of the result identical rows.
     """
-    if not checkpoint_dir(spark_of(df)):
-        if not spark_of(df).sparkContext.master.startswith("local"):
-            raise RuntimeError(f"{CHECKPOINT_CONF} is not set")
     ensure_checkpoint_dir(spark_of(df))
     # Persist first: the checkpoint writes the computed partitions instead of
     # computing the plan a second time.
