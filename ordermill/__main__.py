@@ -1,4 +1,5 @@
-"""Command line: ``spark-submit -m ordermill <command> ...`` or ``python -m ordermill``.
+"""Command line: ``python -m ordermill <command> ...`` or
+``spark-submit ordermill/__main__.py <command> ...``.
 
 Commands:
 
