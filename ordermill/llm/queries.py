@@ -14,8 +14,10 @@ from ordermill.llm.language import predicted_language, train
 from ordermill.llm.mixing import mix_sources
 from ordermill.llm.near_copies import near_copies
 from ordermill.llm.packing import pack, token_pieces
+from ordermill.llm.pages import main_text
 from ordermill.llm.passages import repeated_passages
 from ordermill.llm.quality import robust_outliers
+from ordermill.llm.retrieval import scaled, top_products
 from ordermill.sources.tables import read_table
 
 
@@ -63,3 +65,14 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least 85% of their 4-word shingles."""
     return near_copies(read_table(spark, folder, "documents"), width=4, percent=85).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 largest inner products for every hundredth embedding."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", scaled(F.col("embedding")).alias("values"))
+    return top_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
