@@ -28,25 +28,27 @@ from ordermill.llm.components import components
 from ordermill.llm.shingles import WordHashes, mix, windows
 from ordermill.llm.workspace import Workspace
 
-#: Ratio between the largest and smallest set size of one scheme of parts.
-BAND = 1.6
 #: Documents in a tile.
 TILE = 256
 #: Shingles for each bucket of part hashes, and part hashes that a task packs at once.
-BUCKET = 4_000_000
-PACKED = 4_000_000
+BUCKET = 1_000_000
+PACKED = 1_000_000
+
+
+def band_start(band: int, percent: int) -> int:
+    """The smallest set size of a band.  Sets that link are at most one band apart."""
+    return int(np.ceil((100.5 / percent) ** band))
 
 
 @functools.cache
 def scheme(band: int, percent: int) -> tuple[int, np.ndarray]:
     """The most shingles in which linking sets of a band differ, and where each part begins.
 
-    The band's sets have up to ``BAND ** (band + 1)`` shingles.  Parts can be
-    empty, so there are enough of them for the smallest set that takes part to
+    Parts can be empty, so there are enough of them for the smallest set that takes part to
     fill more parts than two sets can differ in, but for rare cases.
     """
-    largest = int(np.ceil(BAND ** (band + 1))) - 1
-    smallest = percent * int(np.ceil(BAND ** band)) / 100
+    largest = max(band_start(band + 1, percent) - 1, band_start(band, percent))
+    smallest = percent * band_start(band, percent) / 100
     differing = (100 - percent) * 2 * largest // (100 + percent)
     parts = differing + 1
     while differing and parts < 4 * smallest:
@@ -57,12 +59,10 @@ def scheme(band: int, percent: int) -> tuple[int, np.ndarray]:
     return differing, np.array([(p << 64) // parts for p in range(parts)], dtype=np.uint64)
 
 
-def band_of(size: int) -> int:
-    band = int(np.log(size) / np.log(BAND))
-    while BAND ** band > size:
+def band_of(size: int, percent: int) -> int:
+    band = int(np.log(size) / np.log(100.5 / percent)) + 1
+    while band_start(band, percent) > size:
         band -= 1
-    while np.ceil(BAND ** (band + 1)) <= size:
-        band += 1
     return band
 
 
@@ -74,10 +74,10 @@ def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
     that a link might agree on empty parts only, the hash range is dealt anew
     and split again; a partner that such a link would have does the same.
     """
-    found, own = [], band_of(len(shingles))
+    found, own = [], band_of(len(shingles), percent)
     for band in (own, own + 1):
         differing, starts = scheme(band, percent)
-        if band > own and 100 * len(shingles) < percent * int(np.ceil(BAND ** band)):
+        if band > own and 100 * len(shingles) < percent * band_start(band, percent):
             continue
         deal, values = 0, shingles
         while True:
@@ -251,7 +251,7 @@ def _verified(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> It
         yield done()
 
 
-def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
+def near_copies(docs: DataFrame, width: int = 5, percent: int = 85, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """``doc_id``, ``text_key`` (hash of the text), ``n_shingles`` and ``component_id`` for every row.
 
@@ -259,14 +259,14 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     ``width`` words, or all its words as one run if it has fewer.  Documents
     link when ``100 * common >= percent * union``; ``component_id`` is the
     smallest ``doc_id`` that links lead to, the document's own included, and
-    ``is_first`` marks the row that has it.  ``percent`` is at least 75.
+    ``is_first`` marks the row that has it.  ``percent`` is from 75 to 99.
 
     A text that is null or has no word has an empty set, links to nothing and
     is its own component.  Equal texts always link.  Rows that share a
     ``doc_id`` are separate documents.  Other columns are ignored.
     """
-    if not 75 <= percent <= 100:
-        raise ValueError("near_copies finds similarities from 75 to 100 percent")
+    if not 75 <= percent <= 99:
+        raise ValueError("near_copies finds similarities from 75 to 99 percent")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("text_key"))
     with Workspace(docs.sparkSession, "near-copies") as tables:

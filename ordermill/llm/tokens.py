@@ -16,7 +16,7 @@ class WordTokens(dict):
 
     _loaded: dict[str, WordTokens] = {}
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 1_000_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 300_000):
         super().__init__()
         self.tokenizer, self.limit = tokenizer, limit
 

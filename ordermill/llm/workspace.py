@@ -4,7 +4,8 @@ Operators that read an intermediate result more than once write it as Parquet
 below ``spark.checkpoint.dir``.  A written table cuts the lineage, survives
 lost executors and gives every later read identical rows.  A workspace deletes
 the tables it wrote when its block ends; tables passed to :meth:`keep` stay
-until the process ends, because the returned DataFrame still reads them.
+until the process ends, because the returned DataFrame still reads them.  Inside the
+block, Python workers get small batches; the session's setting is put back.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ def _delete(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+#: Texts vary from one word to whole books, so few go to a Python worker at once.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
+
+
 class Workspace:
     """``with Workspace(spark, "mix") as tables: sized = tables.store(df, "sized")``"""
 
@@ -33,9 +38,12 @@ class Workspace:
         self._count = 0
 
     def __enter__(self) -> Workspace:
+        self._batch = self.spark.conf.get(BATCH_SETTING)
+        self.spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
         return self
 
     def __exit__(self, *_) -> None:
+        self.spark.conf.set(BATCH_SETTING, self._batch)
         for path in self._written:
             _delete(self.spark, path)
         self._written = []
