@@ -164,6 +164,6 @@ def in_known_language(docs: DataFrame, least_share: float = 1 / 3, lang_col: str
     Texts without a letter go, and so do those in which no language reaches
     ``least_share``.  A missing language is filled in; others stay as labelled.
     """
-    found = docs.withColumn("_found", predicted_language(train(docs, lang_col=lang_col, text_col=text_col), F.col(text_col)))
-    kept = found.where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= least_share))
-    return kept.select(*[F.coalesce(F.col(c), F.col("_found.lang")).alias(c) if c == lang_col else F.col(c) for c in docs.columns])
+    found = docs.withColumn("_language_found", predicted_language(train(docs, lang_col=lang_col, text_col=text_col), F.col(text_col)))
+    kept = found.where((F.col("_language_found.lang") != UNDETERMINED) & (F.col("_language_found.score") >= least_share))
+    return kept.select(*[F.coalesce(F.col(c), F.col("_language_found.lang")).alias(c) if c == lang_col else F.col(c) for c in docs.columns])

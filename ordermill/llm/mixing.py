@@ -98,16 +98,16 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     full share equally what is taken from them.  Columns stay as they are.
     """
     mixed = mix_sources(docs, **options)
-    shares = mixed.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_src"),
-                           F.col("text_key").alias("_text")).agg(
-        F.max("size").alias("_size"), F.floor(F.avg("taken")).alias("_taken")).where("_taken > 0")
+    shares = mixed.groupBy(F.col("doc_id").alias("_mix_id"), F.col("source").alias("_mix_src"),
+                           F.col("text_key").alias("_mix_text")).agg(
+        F.max("size").alias("_mix_size"), F.floor(F.avg("taken")).alias("_mix_taken")).where("_mix_taken > 0")
     id_col, source_col = options.get("id_col", "doc_id"), options.get("source_col", "source")
     text_col = options.get("text_col", "text")
     joined = docs.join(
-        shares, docs[id_col].eqNullSafe(F.col("_id")) & docs[source_col].eqNullSafe(F.col("_src"))
-        & (F.xxhash64(docs[text_col]) == F.col("_text")))
-    copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    words = F.least(F.col("_size"), F.col("_taken") - F.col("_copy") * F.col("_size"))
-    cut = F.when(words < F.col("_size"), first_words(docs[text_col], words)).otherwise(docs[text_col])
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1))).select(
+        shares, docs[id_col].eqNullSafe(F.col("_mix_id")) & docs[source_col].eqNullSafe(F.col("_mix_src"))
+        & (F.xxhash64(docs[text_col]) == F.col("_mix_text")))
+    copies = F.ceil(F.col("_mix_taken") / F.col("_mix_size")).cast("int")
+    words = F.least(F.col("_mix_size"), F.col("_mix_taken") - F.col("_mix_copy") * F.col("_mix_size"))
+    cut = F.when(words < F.col("_mix_size"), first_words(docs[text_col], words)).otherwise(docs[text_col])
+    return joined.withColumn("_mix_copy", F.explode(F.sequence(F.lit(0), copies - 1))).select(
         *[cut.alias(c) if c == text_col else docs[c] for c in docs.columns])

@@ -318,7 +318,7 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     are in no class and stay.
     """
     classes = near_copies(docs, id_col=id_col, text_col=text_col, **options)
-    kept = classes.where("is_first").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")).distinct()
-    keyed = docs.withColumns({"_id": F.col(id_col).cast("long"), "_text": F.xxhash64(text_col)})
-    return keyed.join(kept, keyed["_id"].eqNullSafe(kept["_id"]) & (keyed["_text"] == kept["_text"]),
-                      "left_semi").dropDuplicates(["_id", "_text"]).drop("_id", "_text")
+    kept = classes.where("is_first").select(F.col("doc_id").alias("_near_copy_id"), F.col("text_key").alias("_near_copy_text")).distinct()
+    keyed = docs.withColumns({"_near_copy_id": F.col(id_col).cast("long"), "_near_copy_text": F.xxhash64(text_col)})
+    return keyed.join(kept, keyed["_near_copy_id"].eqNullSafe(kept["_near_copy_id"]) & (keyed["_near_copy_text"] == kept["_near_copy_text"]),
+                      "left_semi").dropDuplicates(["_near_copy_id", "_near_copy_text"]).drop("_near_copy_id", "_near_copy_text")

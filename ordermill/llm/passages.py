@@ -229,9 +229,9 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     documents that repeat nothing are unchanged.
     """
     spans = repeated_passages(docs, id_col=id_col, text_col=text_col, **options).groupBy(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")).agg(
-        F.collect_set(F.struct("begin", "end")).alias("_spans"))
-    joined = docs.join(spans, (docs[id_col].cast("long") == spans["_id"]) & (F.xxhash64(docs[text_col]) == spans["_text"]), "left")
-    cut = F.pandas_udf(_cut, "string")(F.when(F.col("_spans").isNotNull(), docs[text_col]), F.col("_spans"))
-    return (joined.withColumn("_cut", cut).where(F.col("_cut").isNull() | F.col("_cut").rlike(WORD))
-            .select(*[F.coalesce("_cut", docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns]))
+        F.col("doc_id").alias("_passage_id"), F.col("text_key").alias("_passage_text")).agg(
+        F.collect_set(F.struct("begin", "end")).alias("_passage_spans"))
+    joined = docs.join(spans, (docs[id_col].cast("long") == spans["_passage_id"]) & (F.xxhash64(docs[text_col]) == spans["_passage_text"]), "left")
+    cut = F.pandas_udf(_cut, "string")(F.when(F.col("_passage_spans").isNotNull(), docs[text_col]), F.col("_passage_spans"))
+    return (joined.withColumn("_passage_cut", cut).where(F.col("_passage_cut").isNull() | F.col("_passage_cut").rlike(WORD))
+            .select(*[F.coalesce("_passage_cut", docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns]))
