@@ -38,8 +38,7 @@ def main(argv: list[str] | None = None) -> int:
         chosen = tuple(int(r) for r in args.reports.split(","))
         jobs.run_report_job(spark, args.input, args.prefix, chosen)
     else:
-        lines = jobs.read_lines(spark, args.input)
-        batch = jobs.ingest_feed(spark, lines, args.table, skip_resends=args.skip_resends)
+        batch = jobs.ingest_path(spark, args.input, args.table, skip_resends=args.skip_resends)
         print(f"loaded batch {batch}" if batch else "no new files")
     return 0
 

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # the per-row value in Spark's compact (long-backed) decimal form.
 CENTS = "decimal(18,2)"
 
+# Decimal type that keeps fractions of a cent.
+FINE = "decimal(38,10)"
+
 MICROS_PER_DAY = 86_400_000_000
 
 # The grouping key of the per-group order reports.
@@ -53,8 +56,15 @@ def exact_sum_decimal(c: str | Column) -> Column:
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Mean of whole-cent doubles: exact sum divided by the non-null count."""
-    return F.try_divide(F.sum(cents(c)).cast("double"), F.count(col(c)).cast("double"))
+    """Mean of doubles: their exact sum divided by the non-null count.
+
+    Values are added as decimals with ten places, so the order of rows doesn't
+    matter.  The few too large for that are added as doubles.
+    """
+    exact = col(c).try_cast(FINE)
+    total = F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) \
+        + F.coalesce(F.sum(F.when(exact.isNull(), col(c))), F.lit(0.0))
+    return F.try_divide(total, F.count(col(c)).cast("double"))
 
 
 def epoch_micros(c: str | Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import order_year, share
-from ordermill.operators.joins import join_small
 
 
 def approx_distinct_orders_by_country(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -66,5 +65,5 @@ def stratified_order_sample(orders: DataFrame, k: int = 100, seed: int = 17) ->
     w = Window.partitionBy(*strata).orderBy(key, F.col("record_no"))
     drawn = (records.withColumn("_pos", F.row_number().over(w))
              .where(F.col("_pos") <= k).drop("_pos"))
-    return join_small(drawn, sizes, strata).select("record_no", "country", "order_year",
+    return drawn.join(sizes, strata).select("record_no", "country", "order_year",
                                                    "stratum_size")

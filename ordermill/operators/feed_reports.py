@@ -8,12 +8,12 @@ item type are taken verbatim (an empty field stays empty).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import REPORT_KEY, exact_mean
 from ordermill.operators.reports import rank_top_profits, units_sold_extremes_long
+from ordermill.session import durable
 from ordermill.sources.feed import (
     FIELD_COUNT, field_ok, leftmost_bad, raw_field, with_typed_fields,
 )
@@ -88,7 +88,7 @@ def group_reports(rows: DataFrame, reports: tuple[int, ...]) -> dict[int, DataFr
     lines they may use, so one pass computes every measure with conditional
     aggregates and a per-report count of usable lines; a report keeps the
     groups where that count is positive.  The aggregate (one row per group)
-    is persisted and shared by the returned reports.
+    is checkpointed and shared by the returned reports.
     """
     dated = (rows.where(F.col("n_fields_ok"))
              .withColumn("order_year", F.year("order_date").cast("int")))
@@ -101,7 +101,7 @@ def group_reports(rows: DataFrame, reports: tuple[int, ...]) -> dict[int, DataFr
         aggs += [F.sum(units.cast("bigint")).alias("total_units_sold"),
                  F.max(units).alias("max_units_sold"), F.min(units).alias("min_units_sold"),
                  F.count(units).alias("_n2")]
-    combined = dated.groupBy(*REPORT_KEY).agg(*aggs).persist(StorageLevel.MEMORY_AND_DISK)
+    combined = durable(dated.groupBy(*REPORT_KEY).agg(*aggs))
     out = {}
     if 1 in reports:
         out[1] = combined.where("_n1 > 0").select(*REPORT_KEY, "avg_unit_price")

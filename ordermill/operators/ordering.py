@@ -35,5 +35,5 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     pos = (F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("int")
     columns = [c for c in df.columns]
-    return (tagged.join(F.broadcast(offsets), "_part")
+    return (tagged.join(offsets, "_part")
             .select(pos.alias(name), *columns))

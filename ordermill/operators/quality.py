@@ -17,7 +17,6 @@ from ordermill.functions.columns import (
     CENTS, MICROS_PER_DAY, floor_days, micros_between, month_start, order_year,
 )
 from ordermill.functions.text import SQL_WS_CLASS, is_blank, label_key, name_key
-from ordermill.operators.joins import join_small, small_side
 from ordermill.operators.trends import nearest_rank_percentiles
 from ordermill.sources.tables import LANDED_COLUMNS
 
@@ -135,7 +134,7 @@ def country_spellings(orders: DataFrame, countries: DataFrame) -> DataFrame:
     ref = countries.select(F.col("country").alias("canonical_country"),
                            F.col("region").alias("reference_region"),
                            name_key(F.col("country")).alias("_key"))
-    return (join_small(stored, ref, "_key", "left")
+    return (stored.join(ref, "_key", "left")
             .select(F.col("country").alias("stored_country"), "canonical_country",
                     "reference_region", "n_rows"))
 
@@ -170,7 +169,7 @@ def region_consistency_check(orders: DataFrame, countries: DataFrame) -> DataFra
                  .where(F.col("canonical_country").isNotNull())
                  .select(F.col("stored_country").alias("country"), "canonical_country",
                          "reference_region"))
-    matched = join_small(pairs, spellings, "country")
+    matched = pairs.join(spellings, "country")
     agree = label_key(F.col("region")) == label_key(F.col("reference_region"))
     return (matched.groupBy(F.col("canonical_country").alias("country"))
             .agg(F.sum("_n").alias("n_rows"),
@@ -210,10 +209,10 @@ def price_list_deviation(orders: DataFrame, price_list: DataFrame) -> DataFrame:
     versions = price_list.select(F.col("item_type").alias("list_item"), "valid_from", "valid_to",
                                  "list_price", label_key(F.col("item_type")).alias("_key"))
     items = (versions.select("_key", "list_item").distinct())
-    spellings = join_small(spellings, items, "_key").select("item_type", "list_item")
-    keyed = join_small(rows.select("item_type", "order_date", "unit_price"), spellings,
+    spellings = spellings.join(items, "_key").select("item_type", "list_item")
+    keyed = rows.select("item_type", "order_date", "unit_price").join(spellings,
                        "item_type")
-    v = small_side(versions.drop("_key"))
+    v = versions.drop("_key")
     cond = ((keyed["list_item"] == v["list_item"]) & (v["valid_from"] <= keyed["order_date"])
             & (v["valid_to"].isNull() | (keyed["order_date"] < v["valid_to"])))
     priced = keyed.join(v, cond).select(keyed["list_item"].alias("item_type"), "order_date",
@@ -398,10 +397,10 @@ def price_outlier_orders(orders: DataFrame, threshold: float = 5.0) -> DataFrame
     keys = ["item_type", "order_year"]
     med = (nearest_rank_percentiles(records, keys, "unit_price", {"med_price": 50})
            .drop("n_rows"))
-    with_med = join_small(records, med, keys).withColumn(
+    with_med = records.join(med, keys).withColumn(
         "_dev", F.abs(F.col("unit_price") - F.col("med_price")))
     mad = nearest_rank_percentiles(with_med, keys, "_dev", {"_mad": 50}).drop("n_rows")
-    scored = join_small(with_med, mad, keys)
+    scored = with_med.join(mad, keys)
     outlier = (((F.col("_mad") > 0) & (F.col("_dev") > F.lit(threshold) * F.col("_mad")))
                | ((F.col("_mad") == 0) & (F.col("unit_price") != F.col("med_price"))))
     z = F.when(F.col("_mad") > 0, (F.col("unit_price") - F.col("med_price")) / F.col("_mad"))

@@ -392,6 +392,19 @@ FROM landed_orders GROUP BY ALL
 """
 
 
+def units_total_by_region_channel(orders: DataFrame) -> DataFrame:
+    """Units and revenue per region, sales channel and order year.
+
+    The channel is trimmed and lower-cased; a null region or channel is a
+    group of its own.  Every row counts, copies and restatements included.
+    """
+    rows = orders.select("region", F.lower(trim_ws(F.col("sales_channel"))).alias("sales_channel"),
+                         order_year().alias("order_year"), "units_sold", "total_revenue")
+    return rows.groupBy("region", "sales_channel", "order_year").agg(
+        F.sum(F.col("units_sold").cast("bigint")).alias("total_units_sold"),
+        exact_sum("total_revenue").alias("total_revenue"))
+
+
 def unshipped_orders_by_priority(orders: DataFrame) -> DataFrame:
     """Records not yet shipped (no ship date) and their units, per region,
     order priority and order year, each record counted once."""

@@ -99,3 +99,7 @@ def revenue_anova_by_item(spark: SparkSession, folder: str) -> DataFrame:
 
 def unshipped_orders_by_priority(spark: SparkSession, folder: str) -> DataFrame:
     return trends.unshipped_orders_by_priority(landed_orders(spark, folder))
+
+
+def units_total_by_region_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.units_total_by_region_channel(landed_orders(spark, folder))

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import feed_reports
 from ordermill.operators import reports as report_ops
-from ordermill.functions.columns import instant_to_ntz, month_start
-from ordermill.operators.joins import small_side
+from ordermill.functions.columns import instant_to_ntz
 from ordermill.session import durable, work_path
 from ordermill.sinks import writers
 from ordermill.sources import feed
@@ -51,7 +50,8 @@ def publish_reports(spark: SparkSession, lines: DataFrame, output_prefix: str,
     persisted; each report then aggregates that shared table.  Report ``N``
     is written as text to ``<prefix>-que-N``, replacing only that folder, and
     unusable lines go once, with their leftmost bad field, to
-    ``<prefix>-rejects``.  Returns the report DataFrames.
+    ``<prefix>-rejects``.  Returns the report DataFrames, which read what
+    this run computed and not the lines again.
     """
     reports = tuple(sorted(set(reports)))
     rows = feed_reports.typed_report_rows(feed.parse_lines(lines), reports)
@@ -64,7 +64,7 @@ def publish_reports(spark: SparkSession, lines: DataFrame, output_prefix: str,
         if grouped:
             results.update(feed_reports.group_reports(rows, tuple(grouped)))
         if 4 in reports:
-            results[4] = feed_reports.build_report(rows, 4)
+            results[4] = durable(feed_reports.build_report(rows, 4))
         for r in reports:
             shaped = LAYOUT_LINES[r](feed_reports.report_long_form(results[r], r))
             writers.write_text(writers.sorted_lines(shaped, r), report_folder(output_prefix, r))
@@ -88,7 +88,7 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table_path: str,
     Layout under ``table_path``: ``orders/load_batch=<id>/`` (loaded rows),
     ``quarantine/load_batch=<id>/`` (bad lines with their leftmost bad
     field) and ``manifest/`` (one row per loaded file and its batch).  The
-    manifest row is written last and is the commit: readers only see batches
+    manifest rows are written last, as one file, and are the commit: readers only see batches
     it names, so a stop before it leaves nothing visible and the next run
     loads the same files again under a new batch.  Files named in the
     manifest are never loaded again.  With ``skip_resends`` a file whose
@@ -107,10 +107,10 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table_path: str,
             return None
         batch = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") \
             + "-" + uuid.uuid4().hex[:8]
-        todo = lines.join(small_side(pending.select("file_name")), "file_name", "left_semi")
+        todo = lines.join(pending.select("file_name"), "file_name", "left_semi")
         if skip_resends:
             from ordermill.operators.quality import feed_file_resends
-            resent = small_side(feed_file_resends(lines).select("file_name"))
+            resent = feed_file_resends(lines).select("file_name")
             todo = todo.join(resent, "file_name", "left_anti")
         parsed = feed.typed_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -126,12 +126,30 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table_path: str,
             parsed.unpersist()
         (pending.withColumn("load_batch", F.lit(batch))
          .withColumn("loaded_at", instant_to_ntz(F.current_timestamp()))
-         .write.mode("append").parquet(manifest_path))
+         .coalesce(1).write.mode("append").parquet(manifest_path))
         return batch
     finally:
         pending.unpersist()
 
 
+def ingest_path(spark: SparkSession, path: str, table_path: str,
+                skip_resends: bool = False) -> str | None:
+    """:func:`ingest_feed` for a folder of delivered files, reading only new ones.
+
+    Files are told apart by name, so a run costs what its new files cost.
+    Finding re-sent files compares contents and reads all of them.  A landed
+    lines table is read as a whole.
+    """
+    if skip_resends or path.rstrip("/").endswith(".parquet"):
+        return ingest_feed(spark, read_lines(spark, path), table_path, skip_resends)
+    files = feed.delivered_files(spark, path)
+    loaded = _read_optional(spark, f"{table_path}/manifest")
+    if loaded is not None:
+        files = files.join(loaded.select("file_name"), "file_name", "left_anti")
+    new = [row["path"] for row in files.select("path").collect()]
+    return ingest_feed(spark, feed.read_delivered_files(spark, new), table_path) if new else None
+
+
 def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -158,7 +176,7 @@ def committed(spark: SparkSession, table_path: str, part: str) -> DataFrame:
     if manifest is None or data is None:
         return spark.createDataFrame([], PART_SCHEMAS[part])
     batches = manifest.select("load_batch").distinct()
-    return data.join(F.broadcast(batches), "load_batch", "left_semi").drop("load_batch")
+    return data.join(batches, "load_batch", "left_semi").drop("load_batch")
 
 
 # ------------------------------------------------------------------ upsert
@@ -167,6 +185,10 @@ CURRENT_COLUMNS = ("order_id", "record_no", "country", "item_type", "order_date"
                    "unit_price", "total_revenue", "total_profit", "loaded_at", "from_feed")
 
 
+# Folders of the current-orders table.  A merge rewrites whole folders.
+ORDER_BUCKETS = 64
+
+
 def latest_per_order(candidates: DataFrame) -> DataFrame:
     """Keep, per order id, the version with the latest load time, then the
     larger record number (remaining ties are identical copies).
@@ -184,35 +206,32 @@ def upsert_orders(spark: SparkSession, table_path: str, changes: DataFrame,
                   base: DataFrame | None = None) -> None:
     """Merge ``changes`` into the current-orders table at ``table_path``.
 
-    The table is partitioned by ``order_month``.  A run rewrites only the
-    months it touches: those of the incoming rows and those holding a
-    current version of a changed order id (found from a scan of two
-    columns).  Their rows and the changes are reduced to the latest version
-    per order id, checkpointed, and written with dynamic partition
-    overwrite, which replaces exactly those month folders.  On the first
-    run the table is built from ``base`` and ``changes``.  Merging the same
-    changes again rewrites the same rows.  A month left with no rows by a
-    restatement that moved its orders to other months keeps its old folder.
+    The table is partitioned by ``order_bucket``, a hash of the order id, so
+    every version of an order falls into the same folder whatever changes
+    about it.  A run rewrites only the buckets of the incoming orders: their
+    rows and the changes are reduced to the latest version per order id,
+    checkpointed, and written with dynamic partition overwrite, which
+    replaces exactly those folders.  On the first run the table is built from
+    ``base`` and ``changes``.  Merging the same changes again rewrites the
+    same rows.
     """
-    incoming = changes.select(*CURRENT_COLUMNS).withColumn("order_month",
-                                                           month_start("order_date"))
+    def bucketed(rows: DataFrame) -> DataFrame:
+        return rows.select(*CURRENT_COLUMNS).withColumn(
+            "order_bucket", F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int"))
+
+    incoming = bucketed(changes)
     current = _read_optional(spark, table_path)
     if current is None:
         start = incoming
         if base is not None:
-            start = base.select(*CURRENT_COLUMNS).withColumn(
-                "order_month", month_start("order_date")).unionByName(incoming)
-        latest_per_order(start).write.mode("overwrite").partitionBy("order_month") \
-            .parquet(table_path)
+            start = bucketed(base).unionByName(incoming)
+        (latest_per_order(start).hint("rebalance", "order_bucket").write.mode("overwrite")
+         .partitionBy("order_bucket").parquet(table_path))
         return
-    changed_ids = incoming.select("order_id").distinct()
-    months = (current.select("order_id", "order_month")
-              .join(changed_ids, "order_id", "left_semi").select("order_month")
-              .union(incoming.select("order_month")).distinct())
-    touched = current.join(small_side(months), "order_month", "left_semi")
+    touched = current.join(incoming.select("order_bucket").distinct(), "order_bucket", "left_semi")
     merged = durable(latest_per_order(touched.unionByName(incoming)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_month").parquet(table_path))
+    (merged.hint("rebalance", "order_bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("order_bucket").parquet(table_path))
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
@@ -228,7 +247,6 @@ def landed_as_current(landed: DataFrame) -> DataFrame:
 
 def feed_as_current(ingested: DataFrame, files: DataFrame) -> DataFrame:
     """Loaded feed rows with the receive time of their file as load time."""
-    files = small_side(files)
     return (ingested.join(files, ingested["source_file"] == files["file_name"])
             .select("order_id", "record_no", "country", "item_type", "order_date",
                     "units_sold", "unit_price", "total_revenue", "total_profit",

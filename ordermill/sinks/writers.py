@@ -105,11 +105,9 @@ def report_partitioned_export(report: DataFrame, path: str, keys: list[str],
 def partitioned_by_year(orders: DataFrame, path: str, year_col: str = "order_year") -> None:
     """Write orders into one sub-folder per ``year_col`` value, replacing ``path``.
 
-    Range partitioning on (year, record_no) gives balanced write tasks even
-    when one year is much larger than the others, and each task writes few
-    year folders, so the number of files grows with the data volume rather
-    than with tasks times years.
+    Rows are rebalanced on the year: adaptive execution splits large years
+    over several write tasks and lets small ones share a task, so the number
+    of files grows with the data volume rather than with tasks times years.
     """
-    n = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (orders.repartitionByRange(n, F.col(year_col), F.col("record_no"))
+    (orders.hint("rebalance", year_col)
      .write.mode("overwrite").partitionBy(year_col).parquet(path))

@@ -56,15 +56,22 @@ EXTRA_FIELDS_REASON = "field_count"
 _SPLIT_SCHEMA = ", ".join(f"f{i} string" for i in range(FIELD_COUNT + 1))
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "PERMISSIVE"}
 
-_DECIMAL_TEXT = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[ \t]*$"
-_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_DECIMAL_TEXT = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[ \t]*\z"
+_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# A quoted section starts with a quote that opens a field.
+_QUOTED = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
 
 
 # ------------------------------------------------------------------ reading
 
-def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of delivered text files into the lines table.
+def delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``path`` of the files below a folder; none is opened."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select(F.col("_metadata.file_path").alias("file_name"), "path"))
+
+
+def read_delivered_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read a folder of delivered text files, or chosen files, into the lines table.
 
     Files are read in splits by many tasks.  Line numbers come from the
     row's position inside its split (a per-partition increasing id) plus the
@@ -114,9 +121,9 @@ def read_sales_csv(spark: SparkSession, path: str, header: bool = False,
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop one trailing carriage return and a leading byte-order mark, and
     skip lines that are empty after trimming white space."""
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), "^\ufeff", "")
+    text = F.regexp_replace(F.regexp_replace(F.col("line"), r"\r\z", ""), "^\ufeff", "")
     return (lines.withColumn("line", text)
-            .where(~F.col("line").rlike(r"^\s*$")))
+            .where(~F.col("line").rlike(r"^\s*\z")))
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
@@ -130,7 +137,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
     does not push later filters below a generator, so each line is split
     once instead of once per use of each field.
     """
-    unquoted = F.regexp_replace(F.col("line"), _QUOTED, "")
+    unquoted = F.regexp_replace(F.col("line"), _QUOTED, "$1")
     n_fields = F.size(F.split(unquoted, ",", -1))
     parts = F.struct(F.from_csv(F.col("line"), _SPLIT_SCHEMA, _CSV_OPTIONS).alias("_f"),
                      n_fields.alias("n_fields"))
@@ -145,7 +152,7 @@ def raw_field(pos: int) -> Column:
 # --------------------------------------------------------------- validation
 
 def _strip_blanks(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
 
 
 def _datetime_value(c: Column) -> Column:
@@ -227,23 +234,9 @@ def leftmost_bad(used: tuple[str, ...], min_fields: int = 0,
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing at least one partition per core.
-
-    An input of many files already arrives in many splits and is left as it
-    is; one read from fewer files than cores (a landed lines table can be a
-    single row group) is spread round-robin so the parse does not run on a
-    single core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Clean and split a lines table, keeping its identifying columns."""
-    return split_fields(clean_lines(spread(lines)))
+    return split_fields(clean_lines(lines))
 
 
 # -------------------------------------------------------------- the scan

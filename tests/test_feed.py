@@ -332,7 +332,7 @@ def test_upsert_keeps_the_latest_version(spark, tmp_path):
     assert {r.order_id: tuple(r) for r in second} == {k: tuple(v) for k, v in best.items()}
 
 
-def test_upsert_rewrites_only_touched_months(spark, tmp_path):
+def test_upsert_rewrites_only_touched_folders(spark, tmp_path):
     folder = os.path.join(data_root(), "sf0.001")
     base = jobs.landed_as_current(spark.read.parquet(f"{folder}/landed_orders.parquet"))
     current = str(tmp_path / "current")
@@ -350,13 +350,12 @@ def test_upsert_rewrites_only_touched_months(spark, tmp_path):
     before = files()
     # A made-up restatement of one order, loaded later than everything else.
     row = jobs.read_current(spark, current).orderBy("order_id").first().asDict()
-    row.update(units_sold=7, record_no=99_999_999, from_feed=True,
+    row.update(units_sold=7, record_no=99_999_999, from_feed=True, order_date=datetime.datetime(2031, 5, 1),
                loaded_at=datetime.datetime(2030, 1, 1))
     change = spark.createDataFrame([row], jobs.read_current(spark, current).schema)
     jobs.upsert_orders(spark, current, change)
     after = files()
-    month = f"order_month={row['order_date']:%Y-%m}-01"
-    assert all(after.get(p) == t for p, t in before.items() if month not in p)
+    assert sum(after.get(p) != t for p, t in before.items()) == 1
     got = jobs.read_current(spark, current).where(F.col("order_id") == row["order_id"]).collect()
     assert len(got) == 1 and got[0].units_sold == 7
     assert jobs.read_current(spark, current).count() == base.select("order_id").distinct().count()
