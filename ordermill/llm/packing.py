@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ordermill.llm.cutting import Pattern, patterns
 from ordermill.llm.positions import with_starts
@@ -22,7 +23,7 @@ from ordermill.llm.workspace import Workspace
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    tokens, end, width = WordTokens.load(definition), np.array([end_id], "<u4").tobytes(), 4 * capacity
+    tokens, end, width = WordTokens(Tokenizer.from_str(definition)), np.array([end_id], "<u4").tobytes(), 4 * capacity
     for batch in batches:
         rows = []
         for i, text in enumerate(batch.column(1)):

@@ -14,19 +14,10 @@ class WordTokens(dict):
     those of its words one after another, and most words have been seen before.
     """
 
-    _loaded: dict[str, WordTokens] = {}
-
     def __init__(self, tokenizer: Tokenizer, limit: int = 300_000):
         super().__init__()
         self.tokenizer, self.limit = tokenizer, limit
 
-    @classmethod
-    def load(cls, definition: str) -> WordTokens:
-        """For a tokenizer's JSON definition; a worker process keeps what it has seen."""
-        if definition not in cls._loaded:
-            cls._loaded[definition] = cls(Tokenizer.from_str(definition))
-        return cls._loaded[definition]
-
     def __missing__(self, word: bytes) -> bytes:
         ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         value = np.array(ids, "<u4").tobytes()
