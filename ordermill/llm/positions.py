@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows in one slice of a group, which bounds what one task sorts.
-SLICE_ROWS = 100_000
+SLICE_ROWS = 10_000
 
 
 def with_starts(rows: DataFrame, group: str, group_rows: Column, key: str, ties: list[str], size: Column,
