@@ -4,10 +4,11 @@ Two documents link when their shingle sets overlap by at least a given share.
 No link is lost and no group of documents is compared pair by pair unless its
 members share part of their sets:
 
-1. Sets of similar size split the hash range into the same parts, one more
-   than the number of shingles in which two linking sets can differ.  Linking
-   sets therefore agree on a whole part, and equal parts are found by grouping
-   part hashes.
+1. All sets order their shingles from rare to common.  Sets that link share one
+   of their rarest, so grouping these by hash and size band finds every link,
+   while a passage that many documents have rarely brings them together.  How
+   common a shingle is comes from a table of counters of fixed size; a rough
+   count costs time, not links.
 2. Documents joined by such agreements form clusters, which are cut into tiles
    of similar size.  Inside a pair of tiles, hashed bitmaps bound the overlap
    of two sets from above, and only pairs that pass have their sorted arrays
@@ -16,11 +17,11 @@ members share part of their sets:
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +31,13 @@ from ordermill.llm.workspace import Workspace
 
 #: Documents in a tile.
 TILE = 256
-#: Shingles for each bucket of part hashes, and part hashes that a task packs at once.
+#: Shingles for each bucket of hashes, and hashes that a task packs at once.
 BUCKET = 1_000_000
 PACKED = 1_000_000
+#: Counters that tell common shingles from rare ones, and the slices they are added up in.
+SLOTS = 1 << 21
+SLICES = 64
+SET_COLUMNS = ["doc_id", "text_key", "n_shingles", "member", "slice", "counts"]
 
 
 def band_start(band: int, percent: int) -> int:
@@ -40,25 +45,6 @@ def band_start(band: int, percent: int) -> int:
     return int(np.ceil((100.5 / percent) ** band))
 
 
-@functools.cache
-def scheme(band: int, percent: int) -> tuple[int, np.ndarray]:
-    """The most shingles in which linking sets of a band differ, and where each part begins.
-
-    Parts can be empty, so there are enough of them for the smallest set that takes part to
-    fill more parts than two sets can differ in, but for rare cases.
-    """
-    largest = max(band_start(band + 1, percent) - 1, band_start(band, percent))
-    smallest = percent * band_start(band, percent) / 100
-    differing = (100 - percent) * 2 * largest // (100 + percent)
-    parts = differing + 1
-    while differing and parts < 4 * smallest:
-        empty = parts * np.exp(-smallest / parts)
-        if parts - empty - 2 * np.sqrt(empty) > differing:
-            break
-        parts += 1
-    return differing, np.array([(p << 64) // parts for p in range(parts)], dtype=np.uint64)
-
-
 def band_of(size: int, percent: int) -> int:
     band = int(np.log(size) / np.log(100.5 / percent)) + 1
     while band_start(band, percent) > size:
@@ -66,30 +52,23 @@ def band_of(size: int, percent: int) -> int:
     return band
 
 
-def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a sorted set, each with its scheme and place.
+def rarest(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of a set's rarest shingles, each with a size band.
 
-    A set takes part in the scheme of its own band and, if it can link to the
-    smallest set of the next band, in that one too.  If so many parts are empty
-    that a link might agree on empty parts only, the hash range is dealt anew
-    and split again; a partner that such a link would have does the same.
+    All sets order their shingles alike: by the level of their slot in
+    ``levels``, then by hash.  If two sets have ``common`` shingles in common, the
+    first of these is among the first ``size - common + 1`` of both.  A set gives
+    that many to its own band and, if it can link to the smallest set of the next
+    band, as many as such a link asks for to that one.
     """
-    found, own = [], band_of(len(shingles), percent)
-    for band in (own, own + 1):
-        differing, starts = scheme(band, percent)
-        if band > own and 100 * len(shingles) < percent * band_start(band, percent):
-            continue
-        deal, values = 0, shingles
-        while True:
-            edges = np.append(np.searchsorted(values, starts), len(values))
-            sums = np.append(np.uint64(0), np.cumsum(mix(values ^ np.uint64(0x5851F42D4C957F2D))))
-            full = np.flatnonzero(np.diff(edges))
-            place = np.uint64((band << 40) + (deal << 32)) + full.astype(np.uint64)
-            found.append(mix(mix(place) + sums[edges[full + 1]] - sums[edges[full]]))
-            if len(full) > differing:
-                break
-            deal += 1
-            values = np.sort(mix(shingles + np.uint64(deal)))
+    size, own = len(shingles), band_of(len(shingles), percent)
+    order = levels[shingles % np.uint64(len(levels))].astype(np.uint64) << np.uint64(56) | shingles >> np.uint64(8)
+    order.sort()
+    found = [mix(mix(order[: size - -(-percent * size // 100) + 1]) + np.uint64(own))]
+    larger = band_start(own + 1, percent)
+    if 100 * size >= percent * larger:
+        common = -(-percent * (size + larger) // (100 + percent))
+        found.append(mix(mix(order[: size - common + 1]) + np.uint64(own + 1)))
     return np.concatenate(found)
 
 
@@ -100,13 +79,57 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Size and hash of each document's set."""
-    hashes = WordHashes()
+    """Size and hash of each document's set; then, in slices, how many shingles of
+    the task's different sets fall into each slot."""
+    hashes, seen = WordHashes(), set()
+    counts, waiting, n_waiting = np.zeros(SLOTS, np.int64), [], 0
+
+    def count() -> None:
+        if waiting:
+            counts[:] += np.bincount((np.concatenate(waiting) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+            waiting.clear()
+
     for batch in batches:
-        sets = [np.unique(windows(hashes.of(text.as_py()), width)) for text in batch.column(2)]
+        sizes, members = [], []
+        for text in batch.column(2):
+            shingles = np.unique(windows(hashes.of(text.as_py()), width))
+            sizes.append(len(shingles))
+            members.append(set_key(shingles))
+            if members[-1] not in seen:
+                seen.add(members[-1])
+                waiting.append(shingles)
+                n_waiting += len(shingles)
+                if n_waiting > PACKED:
+                    count()
+                    n_waiting = 0
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64())],
-            names=["doc_id", "text_key", "n_shingles", "member"])
+            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(members, pa.int64()),
+             pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names=SET_COLUMNS)
+    count()
+    if seen:
+        slices = [(np.flatnonzero(c) << 32 | c[c > 0]).tobytes() for c in np.split(counts, SLICES)]
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(SLICES, pa.int64())] * 4, pa.array(range(SLICES), pa.int32()),
+                                          pa.array(slices, pa.binary())], names=SET_COLUMNS)
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Levels of each slice: eight for every doubling of its slots' counts.  A slice's rows arrive together."""
+    current, total = None, np.zeros(SLOTS // SLICES)
+
+    def levels() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array(
+            [np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8).tobytes()], pa.binary())], names=["slice", "levels"])
+
+    for batch in batches:
+        for number, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if number != current:
+                if current is not None:
+                    yield levels()
+                current, total = number, np.zeros(SLOTS // SLICES)
+            used = np.frombuffer(counts.as_py(), np.int64)
+            total[used >> 32] += used & 0xFFFFFFFF
+    if current is not None:
+        yield levels()
 
 
 def _stars(keys: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,8 +142,9 @@ def _stars(keys: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.stack([members, first])[:, members != first], order, begins
 
 
-def _dealt(batches: Iterator[pa.RecordBatch], width: int, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Part hashes of the task's different sets, dealt into buckets.
+def _dealt(batches: Iterator[pa.RecordBatch], width: int, percent: int, buckets: int,
+           levels: Broadcast[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the rarest shingles of the task's different sets, dealt into buckets.
 
     A row packs one bucket of many documents: the upper 48 bits of each hash
     with the place of its set in ``members``.  Hashes that several of these
@@ -128,12 +152,12 @@ def _dealt(batches: Iterator[pa.RecordBatch], width: int, percent: int, buckets:
     documents share reaches its bucket once per row.
     """
     hashes, seen = WordHashes(), set()
-    parts: list[np.ndarray] = []
+    rare: list[np.ndarray] = []
     members: list[int] = []
 
     def packed() -> pa.RecordBatch:
-        every = np.concatenate(parts)
-        owner = np.repeat(np.array(members, np.int64), [len(p) for p in parts])
+        every = np.concatenate(rare)
+        owner = np.repeat(np.array(members, np.int64), [len(r) for r in rare])
         bucket = (mix(every) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         used, begins = np.unique(bucket[order], return_index=True)
@@ -144,10 +168,10 @@ def _dealt(batches: Iterator[pa.RecordBatch], width: int, percent: int, buckets:
             sent = by_key[firsts]
             table, place = np.unique(owners[sent], return_inverse=True)
             rows.append((b, table.tobytes(), (keys[sent] << np.uint64(16) | place.astype(np.uint64)).tobytes(), links.tobytes()))
-        parts.clear()
+        rare.clear()
         members.clear()
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))],
-                                          names=["bucket", "members", "parts", "links"])
+                                          names=["bucket", "members", "hashes", "links"])
 
     waiting = 0
     for batch in batches:
@@ -158,8 +182,8 @@ def _dealt(batches: Iterator[pa.RecordBatch], width: int, percent: int, buckets:
                 continue
             seen.add(key)
             members.append(key)
-            parts.append(part_hashes(shingles, percent))
-            waiting += len(parts[-1])
+            rare.append(rarest(shingles, levels.value, percent))
+            waiting += len(rare[-1])
             if len(members) == 1 << 16 or waiting > PACKED:
                 yield packed()
                 waiting = 0
@@ -168,19 +192,19 @@ def _dealt(batches: Iterator[pa.RecordBatch], width: int, percent: int, buckets:
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between sets with a part hash in common.  A bucket's rows arrive together."""
+    """Links between sets with such a hash in common.  A bucket's rows arrive together."""
     current, keys, members = None, [], []
 
     def linked(links: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], names=["a", "b"])
 
     for batch in batches:
-        for bucket, table, parts, links in zip(*(c.to_pylist() for c in batch.columns)):
+        for bucket, table, packed, links in zip(*(c.to_pylist() for c in batch.columns)):
             if bucket != current:
                 if len(keys) > 1:
                     yield linked(_stars(np.concatenate(keys), np.concatenate(members))[0])
                 current, keys, members = bucket, [], []
-            packed = np.frombuffer(parts, np.uint64)
+            packed = np.frombuffer(packed, np.uint64)
             keys.append(packed >> np.uint64(16))
             members.append(np.frombuffer(table, np.int64)[(packed & np.uint64(0xFFFF)).astype(np.int64)])
             if links:
@@ -270,11 +294,16 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("text_key"))
     with Workspace(docs.sparkSession, "near-copies") as tables:
-        sets = tables.store(docs.select("doc_id", "text_key", "text").mapInArrow(
-            lambda b: _sets(b, width), "doc_id long, text_key long, n_shingles long, member long"), "sets")
+        read = tables.store(docs.select("doc_id", "text_key", "text").mapInArrow(
+            lambda b: _sets(b, width), "doc_id long, text_key long, n_shingles long, member long, slice int, counts binary"), "sets")
+        sets = read.where("slice is null").drop("slice", "counts")
+        summed = read.where("slice is not null").select("slice", "counts").repartition("slice").sortWithinPartitions("slice").mapInArrow(
+            _summed, "slice int, levels binary").collect()  # ``SLICES`` rows, ``SLOTS`` bytes
+        levels = docs.sparkSession.sparkContext.broadcast(
+            np.frombuffer(b"".join(row["levels"] for row in sorted(summed)), np.uint8))
         buckets = 1 + (sets.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET
-        agreed = (docs.select("text").mapInArrow(lambda b: _dealt(b, width, percent, buckets),
-                                                 "bucket long, members binary, parts binary, links binary")
+        agreed = (docs.select("text").mapInArrow(lambda b: _dealt(b, width, percent, buckets, levels),
+                                                 "bucket long, members binary, hashes binary, links binary")
                   .repartition("bucket").sortWithinPartitions("bucket")
                   .mapInArrow(_agreeing, "a long, b long"))
         clusters = components(agreed, tables)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordermill.llm import chat, cutting, pages, retrieval
 from ordermill.llm.language import in_known_language, predicted_language, train
 from ordermill.llm.mixing import mix_sources, mixed_documents
-from ordermill.llm.near_copies import near_copies, part_hashes, without_near_copies
+from ordermill.llm.near_copies import near_copies, rarest, without_near_copies
 from ordermill.llm.packing import pack, token_pieces
 from ordermill.llm.passages import repeated_passages, without_repeated_passages
 from ordermill.llm.quality import robust_outliers
@@ -192,14 +192,16 @@ def shingle_sets(rows, width):
     return out
 
 
-def test_near_copies_match_brute_force(spark):
+@pytest.mark.parametrize("options", [{}, {"width": 4, "percent": 85}])
+def test_near_copies_match_brute_force(spark, options):
+    width, percent = options.get("width", 5), options.get("percent", 80)
     draw, rows = random.Random(5), [(i, t, a, s) for i, t, a, s in ODD if i not in (None, 5)]
     for base in range(25):
         words = prose(f"b{base}", draw.choice([3, 5, 9, 30, 200, 600])).split()
         for _ in range(8):
             changed = ["edit" + str(draw.random()) if draw.random() < draw.choice([0, 0.01, 0.03, 0.08]) else w for w in words]
             rows.append((10 + len(rows), " ".join(changed[: draw.choice([None, -1, -8])]), "en", "a"))
-    sets = shingle_sets(rows, 4)
+    sets = shingle_sets(rows, width)
     parent = {i: i for i in sets}
 
     def root(i):
@@ -209,26 +211,27 @@ def test_near_copies_match_brute_force(spark):
 
     for i in sets:
         for j in sets:
-            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 a, b = sorted((root(i), root(j)))
                 parent[b] = a
     docs = documents(spark, rows)
-    got = near_copies(docs, width=4, percent=85).collect()
+    got = near_copies(docs, **options).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), root(i)) for i, s in sets.items()}
-    kept = without_near_copies(docs, width=4, percent=85)
+    kept = without_near_copies(docs, **options)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in sets if root(i) == i) and kept.columns == docs.columns
 
 
 @pytest.mark.parametrize("percent", [75, 85, 95])
-def test_linking_sets_share_a_part(percent):
+def test_linking_sets_share_a_rare_shingle(percent):
     draw = np.random.default_rng(2)
+    levels = draw.integers(0, 5, 64).astype(np.uint8)
     for n in [*range(1, 40), 100, 777, 3000]:
         a = np.unique(draw.integers(0, 2 ** 63, n).astype(np.uint64))
         smaller = a[(100 - percent) * n // 100:]
         k = (100 - percent) * n // (100 + percent)
         other = np.sort(np.append(a[k:], draw.integers(0, 2 ** 63, k).astype(np.uint64)))
         for b in (smaller, other):
-            assert np.isin(part_hashes(a, percent), part_hashes(b, percent)).any()
+            assert np.isin(rarest(a, levels, percent), rarest(b, levels, percent)).any()
 
 
 def test_empty_tables(spark):
