@@ -78,23 +78,28 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int, least: int) -> Itera
 def matching_stretches(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> list[tuple[int, int]]:
     """Stretches of ``a`` of at least ``least`` shingles, ``percent`` of them also in ``b``.
 
-    Runs of common shingles are joined over a gap when what lies before it
-    pays for it at the given share.
+    They begin and end with common shingles, unless they need their neighbours
+    to be long enough.  Every stretch that meets the share has its common
+    shingles in one of those returned; none of these lies inside another.
     """
     common = np.isin(a, b)
     edges = np.flatnonzero(np.diff(np.concatenate(([0], common.view(np.int8), [0]))))
-    found, price = [], percent / (100 - percent)
-    begin = end = score = 0
-    for s, e in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        gap = (s - end) * price
-        if score and gap <= min(score, e - s):
-            score += e - s - gap
-        else:
-            if score and end - begin >= least:
-                found.append((begin, end))
-            begin, score = s, e - s
-        end = e
-    return found + [(begin, end)] if score and end - begin >= least else found
+    begins, ends = edges[::2], edges[1::2]
+    if len(a) < least or not len(begins):
+        return []
+    # A stretch has the share if its score, the difference of two sums, isn't negative.
+    count = np.concatenate(([0], np.cumsum(common)))
+    score = 100 * count - percent * np.arange(len(a) + 1)
+    furthest = np.maximum.accumulate(score[ends][::-1])
+    last = len(ends) - 1 - np.searchsorted(furthest, score[begins])
+    found, reached = [], -1
+    for s, j in zip(begins.tolist(), last.tolist()):
+        e = int(ends[j])
+        if j > reached and 100 * (count[e] - count[s]) >= percent * least:
+            reached = j
+            end = max(e, min(s + least, len(a)))
+            found.append((min(s, end - least), end))
+    return found
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from ordermill.llm.language import in_known_language, predicted_language, train
 from ordermill.llm.mixing import mix_sources, mixed_documents
 from ordermill.llm.near_copies import near_copies, rarest, without_near_copies
 from ordermill.llm.packing import pack, token_pieces
-from ordermill.llm.passages import repeated_passages, without_repeated_passages
+from ordermill.llm.passages import matching_stretches, repeated_passages, without_repeated_passages
 from ordermill.llm.quality import robust_outliers
 from ordermill.llm.revisits import resolve_revisits
 
@@ -149,6 +149,24 @@ def test_repeated_passages_are_cut_once(spark):
     assert all(left[i] == t for i, t, _, _ in rows if i in (1, 3, 5, 7, 8))
 
 
+def test_matching_stretches_against_brute_force():
+    draw, least, percent = np.random.default_rng(3), 46, 80
+    edits = [{k} for k in range(60)] + [set(draw.integers(0, 140, n).tolist()) for n in range(2, 14) for _ in range(12)]
+    for changed in edits:
+        n = 60 if len(changed) == 1 else 140
+        common = np.array([not changed & set(range(k, k + 5)) for k in range(n - 4)])
+        a = np.where(common, 0, 1000) + np.arange(n - 4)
+        count = np.concatenate(([0], np.cumsum(common)))
+        met = lambda s, e: e - s >= least and 100 * (count[e] - count[s]) >= percent * (e - s)
+        found = matching_stretches(a, np.arange(1000), least, percent)
+        assert all(met(s, e) for s, e in found)
+        for s in range(len(a)):
+            for e in range(s + least, len(a) + 1):
+                assert not met(s, e) or any(
+                    not common[s: max(s, x)].any() and not common[min(e, y): e].any() for x, y in found)
+        assert len(changed) > 1 or found
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     marked = ("<head><title>t</title></head><nav>menu</nav><article class=post><h1>A&amp;B</h1><p>one\n <b>two</b><br>three<p>four"
               "<div class='ad'>buy<div>now</div></div><script>var a='</p>'</script></article><div>cookie text</div><footer>f</footer>")
