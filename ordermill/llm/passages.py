@@ -1,13 +1,14 @@
 """Find passages that repeat, exactly or nearly, across documents.
 
-For several hash functions, every stretch of a document long enough to count
-has a smallest shingle.  The stretches that share it form one compact window:
-a node of the Cartesian tree over the hashes, given by the place of the
-smallest shingle and how far it reaches.  Two documents that share a passage
-share the smallest shingle of its window under every hash function, so windows
-are grouped by that shingle.  Pairs of documents whose windows agree under
-enough hash functions have the stretches in question compared shingle by
-shingle.
+However the allowed changes are spread over a passage, some run of words stays
+whole.  Among the hashes of shorter runs within it the smallest is the same in
+both documents, so documents are grouped by such minima.  Every document of a
+group is compared with the first one and the one before it.
+
+A common phrase can put documents without the passage in those two places.  So
+where a document shares anything, each run of a passage's least length is also
+looked up by its own hash, and the first document that has it is compared too:
+exact repeats are found however common their phrases are.
 """
 
 from __future__ import annotations
@@ -25,9 +26,6 @@ from ordermill.llm.shingles import WordHashes, mix, windows
 from ordermill.llm.text import WORD
 from ordermill.llm.workspace import Workspace
 
-#: Hash functions, and how many of them must agree before texts are compared.
-HASHES = 4
-AGREEING = 2
 #: Low bits of a hash that hold the shingle's place while minima are found.
 PLACE_BITS = 24
 PLACES = 1 << PLACE_BITS
@@ -55,24 +53,50 @@ def compact_windows(shingles: np.ndarray, least: int) -> tuple[np.ndarray, np.nd
     return (smallest[begins] & place).astype(np.int64), begins, ends
 
 
-def _windows(batches: Iterator[pa.RecordBatch], width: int, least: int) -> Iterator[pa.RecordBatch]:
-    """Per document: the key of each window, and its reach and hash function in one number."""
+def unchanged_words(least: int, percent: int, width: int) -> int:
+    """Words in a row that a passage and its source have in common, at least.
+
+    A changed word costs ``width`` shingles and a missing one ``width - 1``,
+    which limits the places where a passage of any length is broken.
+    """
+    def longest(n: int) -> int:
+        common = -(-percent * n // 100)
+        return -(-common // ((n - common) // max(width - 1, 1) + 1))
+    return min(map(longest, range(least, 20 * least))) + width - 1
+
+
+def _windows(batches: Iterator[pa.RecordBatch], unchanged: int) -> Iterator[pa.RecordBatch]:
+    """Per document: the key of each window, and its first and last word in one number."""
+    hashes, run = WordHashes(), (unchanged + 1) // 2
+    for batch in batches:
+        keys, reaches = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for text in batch.column(2):
+            words = hashes.of(text.as_py())
+            runs = windows(words, run) if len(words) >= unchanged else words[:0]
+            at, begins, ends = compact_windows(runs, unchanged - run + 1)
+            keys.append(runs[at])
+            reaches.append(begins * PLACES + ends + run - 1)
+        offsets = pa.array(np.cumsum([0, *map(len, keys[1:])], dtype=np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x).view(np.int64))) for x in (keys, reaches)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], names=["doc", "text_key", "keys", "reaches"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every run of ``min_words`` words inside what a document shares."""
     hashes = WordHashes()
     for batch in batches:
-        keys, reaches = [], []
-        for text in batch.column(1):
-            shingles = windows(hashes.of(text.as_py()), width)
-            own_keys, own_reaches = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for f in range(HASHES if len(shingles) >= least else 0):
-                values = mix(shingles + np.uint64(f + 1))
-                at, begins, ends = compact_windows(values, least)
-                own_keys.append(mix(values[at] + np.uint64(f)))
-                own_reaches.append((begins * PLACES + ends) * HASHES + f)
-            keys.append(np.concatenate(own_keys).astype(np.int64))
-            reaches.append(np.concatenate(own_reaches))
-        offsets = pa.array(np.cumsum([0, *map(len, keys)], dtype=np.int32))
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x))) for x in (keys, reaches)] if keys else [pa.array([], pa.list_(pa.int64()))] * 2
-        yield pa.RecordBatch.from_arrays([batch.column(0), *lists], names=["doc", "keys", "reaches"])
+        for doc, key, text, reaches in zip(*batch.columns):
+            words = hashes.of(text.as_py())
+            spans = reaches.values.to_numpy()
+            change = np.zeros(len(words) + 1, np.int64)
+            np.add.at(change, spans // PLACES, 1)
+            np.add.at(change, spans % PLACES, -1)
+            alone = np.concatenate(([0], np.cumsum(np.cumsum(change)[:-1] == 0)))
+            at = np.flatnonzero(alone[min_words:] == alone[:-min_words])
+            if len(at):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(windows(words, min_words)[at].view(np.int64)), pa.array(np.full(len(at), doc.as_py())),
+                     pa.array(np.full(len(at), key.as_py())), pa.array(at)], names=["run", "doc", "text_key", "begin"])
 
 
 def matching_stretches(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> list[tuple[int, int]]:
@@ -132,22 +156,35 @@ def _compared(batches: Iterator[pa.RecordBatch], width: int, least: int, percent
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], names=["link", "begin", "end"])
 
 
-def _shared_windows(docs: DataFrame, width: int, least: int) -> DataFrame:
-    """Pairs of documents with a window under the same key: ``doc``, ``reach``, ``other``, ``other_reach``.
+def _shared_windows(docs: DataFrame, owners: DataFrame, unchanged: int) -> DataFrame:
+    """Documents with a window under the same key: ``a``, ``a_key``, ``a_reach``, and the same of the earlier ``b``.
 
     Every document of a key is paired with the first and with the one before
     it, so the pairs of a key grow with its documents, not with their square.
     """
-    pairs = docs.select("doc", "text").mapInArrow(
-        lambda b: _windows(b, width, least), "doc long, keys array<long>, reaches array<long>").select(
-        "doc", F.explode(F.arrays_zip("keys", "reaches")).alias("w")).select("doc", F.col("w.keys").alias("key"), F.col("w.reaches").alias("reach"))
-    same_key = Window.partitionBy("key").orderBy("doc", "reach")
-    return (pairs.withColumns({"d1": F.first("doc").over(same_key), "r1": F.first("reach").over(same_key),
-                               "d2": F.lag("doc").over(same_key), "r2": F.lag("reach").over(same_key)})
-            .where("d1 != doc")
-            .select("doc", "reach", F.explode(F.array(F.struct(F.col("d1").alias("other"), F.col("r1").alias("other_reach")),
-                                                      F.struct(F.col("d2").alias("other"), F.col("r2").alias("other_reach")))).alias("o"))
-            .select("doc", "reach", "o.*").where("other != doc").distinct())
+    found = docs.mapInArrow(lambda b: _windows(b, unchanged), "doc long, text_key long, keys array<long>, reaches array<long>")
+    keyed = found.join(owners, ["doc", "text_key"], "left_semi").select(
+        "doc", "text_key", F.explode(F.arrays_zip("keys", "reaches")).alias("w")).select(
+        F.col("w.keys").alias("key"), F.struct("doc", "text_key", F.col("w.reaches").alias("reach")).alias("a"))
+    same_key = Window.partitionBy("key").orderBy("a")
+    return (keyed.withColumns({"first": F.first("a").over(same_key), "before": F.lag("a").over(same_key)})
+            .where("first.doc != a.doc").select("a", F.explode(F.array("first", "before")).alias("b")).where("b.doc != a.doc")
+            .select(*[F.col(f"{s}.{c}").alias(n) for s in "ab" for c, n in (("doc", s), ("text_key", f"{s}_key"), ("reach", f"{s}_reach"))])
+            .distinct())
+
+
+def _first_holders(tables: Workspace, docs: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
+    """For every run of ``min_words`` words the first document that has it, in the columns of ``shared``."""
+    spans = shared.select(F.explode(F.array(*[F.struct(
+        F.col(s).alias("doc"), F.col(f"{s}_key").alias("text_key"), F.col(f"{s}_reach").alias("reach")) for s in "ab"])).alias("s")).select("s.*")
+    spans = spans.groupBy("doc", "text_key").agg(F.collect_set("reach").alias("reaches"))
+    runs = tables.store(docs.join(spans, ["doc", "text_key"]).select("doc", "text_key", "text", "reaches").mapInArrow(
+        lambda b: _runs(b, min_words), "run long, doc long, text_key long, begin long"), "runs").withColumn(
+        "reach", F.col("begin") * (PLACES + 1) + min_words)
+    firsts = runs.groupBy("run").agg(F.min(F.struct("doc", "text_key", "reach")).alias("b"), F.max("doc").alias("last")).where("last != b.doc")
+    return runs.join(firsts, "run").where("doc != b.doc").select(
+        F.col("doc").alias("a"), F.col("text_key").alias("a_key"), F.col("reach").alias("a_reach"),
+        F.col("b.doc").alias("b"), F.col("b.text_key").alias("b_key"), F.col("b.reach").alias("b_reach"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, width: int = 5, percent: int = 80,
@@ -170,30 +207,22 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, width: int = 5, perc
     docs = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     with Workspace(docs.sparkSession, "passages") as tables:
-        shared = tables.store(_shared_windows(docs, width, least), "shared-windows")
-
         # Equal texts are compared once, as the first document that has them.
         texts = tables.store(docs.select("doc", "text_key", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
                              .where(F.col("n_words") >= min_words).distinct(), "texts")
         owners = texts.groupBy("text_key").agg(F.min("doc").alias("owner"))
         owned = tables.store(texts.join(owners, "text_key"), "owners")
-        of = lambda c: owned.select(F.col("doc").alias(c), F.col("owner").alias(f"{c}_owner"), F.col("text_key").alias(f"{c}_key"))
-        reach = {"begin": lambda c: F.floor(F.col(c) / (PLACES * HASHES)), "end": lambda c: F.floor(F.col(c) / HASHES) % PLACES}
-        links = (
-            shared.join(of("doc"), "doc").join(of("other"), "other").where("doc_owner != other_owner")
-            .withColumn("swap", F.col("doc_owner") < F.col("other_owner")))
-        late = lambda x, y: F.when(F.col("swap"), F.col(y)).otherwise(F.col(x))
-        sides = {"a": late("doc_owner", "other_owner"), "a_key": late("doc_key", "other_key"), "a_reach": late("reach", "other_reach"),
-                 "b": late("other_owner", "doc_owner"), "b_key": late("other_key", "doc_key"), "b_reach": late("other_reach", "reach")}
-        links = links.select(*[c.alias(n) for n, c in sides.items()]).groupBy("a", "a_key", "b", "b_key").agg(
-            F.count_distinct(F.col("a_reach") % HASHES).alias("agreeing"),
+        shared = tables.store(_shared_windows(
+            docs, owned.where("doc = owner").select("doc", "text_key"), unchanged_words(least, percent, width)), "shared-windows")
+        reach = {"begin": lambda c: F.shiftright(c, PLACE_BITS), "end": lambda c: F.col(c).bitwiseAND(PLACES - 1)}
+        links = shared.union(_first_holders(tables, docs, shared, min_words)).groupBy("a", "a_key", "b", "b_key").agg(
             *[(F.min if k == "begin" else F.max)(f(f"{s}_reach")).alias(f"{s}_{k}") for s in "ab" for k, f in reach.items()])
-        links = tables.store(links.where(F.col("agreeing") >= AGREEING).withColumn(
-            "link", F.xxhash64("a", "a_key", "b", "b_key")), "links")
+        links = tables.store(links.withColumn("link", F.xxhash64("a", "a_key", "b", "b_key")), "links")
 
         requests = links.select(F.explode(F.array(*[F.struct(
             F.col(s).alias("doc"), F.col(f"{s}_key").alias("text_key"), "link", F.lit(i).alias("side"),
-            F.greatest(F.col(f"{s}_begin") - least, F.lit(0)).alias("begin"), (F.col(f"{s}_end") + least).alias("end")) for i, s in enumerate("ab")])).alias("r")).select("r.*")
+            F.greatest(2 * F.col(f"{s}_begin") - F.col(f"{s}_end") - least, F.lit(0)).alias("begin"),
+            (2 * F.col(f"{s}_end") - F.col(f"{s}_begin") + least).alias("end")) for i, s in enumerate("ab")])).alias("r")).select("r.*")
         asked = docs.unionByName(requests, allowMissingColumns=True).repartition("doc").sortWithinPartitions(
             "doc", "text_key", F.col("link").asc_nulls_first())
         stretches = tables.store(asked.mapInArrow(

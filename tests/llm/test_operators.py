@@ -149,6 +149,28 @@ def test_repeated_passages_are_cut_once(spark):
     assert all(left[i] == t for i, t, _, _ in rows if i in (1, 3, 5, 7, 8))
 
 
+def test_passages_made_of_common_phrases(spark):
+    rows = []
+    for p in range(12):
+        words = prose(f"p{p}", 54).split()
+        phrases = [" ".join(words[k: k + 34]) for k in (0, 10, 20)]
+        for part in (*phrases, " ".join(words), *phrases, " ".join(words)):
+            i = len(rows)
+            rows.append((i, f"{prose(i, 60)} {part} {prose(f'after {i}', 60)}", "en", "a"))
+    found = {(r.doc_id, r.source_id): (r.begin, r.end) for r in repeated_passages(documents(spark, rows)).collect()}
+    assert found == {(8 * p + 7, 8 * p + 3): (60, 114) for p in range(12)}
+
+
+def test_passages_with_a_changed_word(spark):
+    rows = []
+    for k in range(60):
+        words = prose(f"e{k}", 60).split()
+        edited = [*words[:k], "new", *words[k + 1:]]
+        rows += [(2 * k + i, f"{prose(f'a{k}{i}', 70)} {' '.join(w)} {prose(f'b{k}{i}', 70)}", "en", "a") for i, w in enumerate((words, edited))]
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(documents(spark, rows)).collect()}
+    assert found == {(2 * k + 1, 2 * k) for k in range(60)}
+
+
 def test_matching_stretches_against_brute_force():
     draw, least, percent = np.random.default_rng(3), 46, 80
     edits = [{k} for k in range(60)] + [set(draw.integers(0, 140, n).tolist()) for n in range(2, 14) for _ in range(12)]
