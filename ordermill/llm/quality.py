@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 from ordermill.llm.text import SPACE, WORD, word_count
 from ordermill.llm.workspace import Workspace
 
-#: Transformed statistics that are compared, with the least standard deviation
-#: each is given.  The floor keeps groups in which a statistic is constant
-#: from rejecting every document that differs a little.
-FEATURES = {"word_length": 0.12, "symbols": 0.05, "dup_lines": 0.20, "repeats": 0.15}
+#: Transformed statistics that are compared.
+FEATURES = ("word_length", "symbols", "dup_lines", "repeats")
+#: Standard deviation added to each, so that the covariance of a group in which
+#: a statistic is constant can be inverted.
+FLOOR = 0.01
 #: Share of a group's documents that the estimate is fitted to.
 CORE_SHARE = 0.75
+#: The core varies less than all documents do.  For normal data in four
+#: dimensions its covariance is too small by this factor: the core's share over
+#: the share that six degrees of freedom have below the same squared distance.
+CONSISTENCY = 1.486
 #: Squared distance above which a document is rejected: the 0.9999 quantile of
 #: the chi-squared distribution with as many degrees of freedom as features.
 MAX_DISTANCE_2 = 23.5
@@ -89,15 +94,17 @@ def features(stats: DataFrame) -> DataFrame:
 
 def _estimate(rows: DataFrame) -> DataFrame:
     """Centre and Cholesky factor of the covariance for every group of ``rows``."""
-    names = list(FEATURES)
+    names = FEATURES
+    # Few documents understate the covariance; with no more than one over the number of statistics it is unknown.
+    scale = CONSISTENCY * F.when(F.count("*") > len(names) + 1, F.count("*") / (F.count("*") - len(names) - 1))
     out = rows.groupBy("_lang", "_source").agg(
         *[F.avg(n).alias(f"m_{n}") for n in names],
-        *[F.covar_pop(a, b).alias(f"c_{i}{j}") for i, a in enumerate(names) for j, b in enumerate(names) if j <= i])
+        *[(scale * F.covar_pop(a, b)).alias(f"c_{i}{j}") for i, a in enumerate(names) for j, b in enumerate(names) if j <= i])
     for i, a in enumerate(names):  # L such that L L' is the covariance
         for j, _ in enumerate(names[: i + 1]):
             known = reduce(lambda x, y: x + y, [F.col(f"l_{i}{k}") * F.col(f"l_{j}{k}") for k in range(j)], F.lit(0.0))
             rest = F.col(f"c_{i}{j}") - known
-            out = out.withColumn(f"l_{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + FEATURES[a] ** 2) if i == j
+            out = out.withColumn(f"l_{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + FLOOR ** 2) if i == j
                                  else rest / F.col(f"l_{j}{j}"))
     return out.drop(*[f"c_{i}{j}" for i in range(len(names)) for j in range(i + 1)])
 
@@ -125,7 +132,8 @@ def robust_outliers(docs: DataFrame, min_words: int = 50, max_repeat_percent: in
 
     Null languages and null sources form groups of their own.  A null text is
     an empty one and fails the base rule.  A group of equal documents keeps
-    them all.  Repeated rows are judged alike.
+    them all, and so does one with too few documents for an estimate; their
+    ``distance_2`` is null then.  Repeated rows are judged alike.
     """
     slim = docs.select(*[F.col(c) for c in keep_cols], F.col(lang_col).alias("_lang"),
                        F.col(source_col).alias("_source"), F.col(text_col).alias("_text"))
@@ -140,16 +148,16 @@ def robust_outliers(docs: DataFrame, min_words: int = 50, max_repeat_percent: in
             return stats.join(e, F.col("_lang").eqNullSafe(F.col("e_lang")) & F.col("_source").eqNullSafe(F.col("e_source")),
                               "left").drop("e_lang", "e_source").withColumn("distance_2", _distance_2())
 
-        # The start: documents near the group's medians in every statistic.
+        # The start: documents near the group's medians, measured by the quartiles' distance.
         sound = stats.where(~F.col("base_failed"))
-        medians = sound.groupBy(*group).agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"m_{n}") for n in FEATURES])
-        names = list(FEATURES)
-        for i, n in enumerate(names):
-            medians = medians.withColumns({f"l_{i}{j}": F.lit(FEATURES[n] if i == j else 0.0) for j in range(i + 1)})
-        estimate = medians
+        quartile = lambda n, q: F.percentile_approx(n, q, 1000)
+        estimate = sound.groupBy(*group).agg(
+            *[quartile(n, 0.5).alias(f"m_{n}") for n in FEATURES],
+            *[(quartile(n, 0.75) - quartile(n, 0.25) + FLOOR if i == j else F.lit(0.0)).alias(f"l_{i}{j}")
+              for i, n in enumerate(FEATURES) for j in range(i + 1)])
         for step in range(STEPS):
             near = measured(estimate).where(~F.col("base_failed"))
-            near = tables.store(near.select(*group, *names, "distance_2"), f"distances-{step}")
+            near = tables.store(near.select(*group, *FEATURES, "distance_2"), f"distances-{step}")
             limits = near.groupBy(F.col("_lang").alias("e_lang"), F.col("_source").alias("e_source")).agg(
                 F.percentile_approx("distance_2", CORE_SHARE, 1000).alias("_limit"))
             core = near.join(limits, F.col("_lang").eqNullSafe(F.col("e_lang")) & F.col("_source").eqNullSafe(F.col("e_source"))

@@ -224,6 +224,17 @@ def test_text_statistics_and_outliers(spark):
     assert got.loc[101, ["n_words", "word_chars", "n_dup_lines", "n_repeat_words"]].tolist() == [120, 440, 39, 120]
 
 
+def test_an_outlier_in_any_statistic_is_rejected(spark):
+    rows = [(i, prose(i, 150), "en", "a") for i in range(80)]
+    words = prose("o", 150).split()
+    planted = {"word_length": " ".join(w * 2 for w in words), "symbols": " ".join([*words[:-15], *"|" * 15]),
+               "dup_lines": "\n".join([*words[:10], " ".join(words[10:140]), *words[:10]]),
+               "repeats": " ".join([*words[:120], *words[:30]])}
+    rows += [(100 + i, text, "en", "a") for i, text in enumerate(planted.values())] + [(200 + i, prose(i, 150), "en", "few") for i in range(4)]
+    got = robust_outliers(documents(spark, rows)).toPandas().set_index("doc_id")
+    assert not got["base_failed"].any() and got.index[~got["kept"]].sort_values().tolist() == [100, 101, 102, 103]
+
+
 def shingle_sets(rows, width):
     out = {}
     for i, text, *_ in rows:
