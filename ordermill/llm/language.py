@@ -4,6 +4,7 @@ Each language has a distribution over hashed 3-character windows, learned from
 labelled documents.  A document is a mixture: expectation-maximisation finds
 the share of each language from the windows' likelihoods, and a further
 language is accepted only if it raises the likelihood by more than a penalty.
+One more component with a flat distribution takes what no language explains.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 TRAINING_DOCUMENTS = 20_000
 #: Hashed windows that a model tells apart.
 BUCKETS = 1 << 16
+#: Likelihood of any window in the component for other languages.  The windows of
+#: a text are likelier than this on average in its own language, and less likely
+#: in others, also in those with the same letters.
+OTHER = 2.0 ** -12
 #: Likelihoods relative to the likeliest language are kept as powers of two
 #: down to this one.  Windows with equal relative likelihoods form one class.
 LEAST_POWER = -12
@@ -60,9 +65,18 @@ def buckets(text: str | None) -> np.ndarray:
     return (hashed >> np.uint32(16))[codes[1:-1] > 0]
 
 
+def _moved_to_front(order: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each row of ``order`` with its entry of ``first`` before the others."""
+    rest = order[order != first[:, None]].reshape(len(order), -1)
+    return np.concatenate((first[:, None], rest), axis=1)
+
+
 @dataclass
 class LanguageModel:
-    """``classes`` maps a bucket to a row of ``likelihoods`` (class, language)."""
+    """``classes`` maps a bucket to a row of ``likelihoods`` (class, language).
+
+    The last of ``languages`` is ``UNDETERMINED``, for all that were not learned.
+    """
 
     languages: list[str]
     classes: np.ndarray
@@ -75,18 +89,19 @@ class LanguageModel:
         letters = counts.sum(axis=1)
         counts /= np.maximum(letters, 1)[:, None]
         single = counts @ np.log(self.likelihoods)
+        penalty = PENALTY * np.log2(letters + 2) / np.maximum(letters, 1)
         best = np.full(len(texts), -np.inf)
         chosen = np.zeros((len(texts), len(self.languages)))
         everyone = self._fit(counts, np.ones_like(chosen) / len(self.languages))
         order = np.argsort(-everyone, axis=1, kind="stable")
-        order[:, 0] = np.argmax(single, axis=1)
-        penalty = PENALTY * np.log2(letters + 2) / np.maximum(letters, 1)
+        single[:, -1] -= penalty  # a short text is no evidence of another language
+        order = _moved_to_front(order, np.argmax(single, axis=1))
         for n in range(1, min(MOST_LANGUAGES, len(self.languages)) + 1):
             start = np.zeros_like(chosen)
             np.put_along_axis(start, order[:, :n], 1.0, axis=1)
             start /= start.sum(axis=1, keepdims=True)
             found = self._fit(counts, start) if n > 1 else start
-            fit = (counts * np.log(found @ self.likelihoods.T)).sum(axis=1) - penalty * (n - 1)
+            fit = (counts * np.log(found @ self.likelihoods.T)).sum(axis=1) - penalty * (n - 1 + (found[:, -1] > 0.5))
             better = fit > best
             chosen[better], best[better] = found[better], fit[better]
         return chosen, letters
@@ -104,7 +119,7 @@ class LanguageModel:
             shares, letters = self.shares(texts[i: i + BLOCK])
             best = shares.argmax(axis=1)
             names += [self.languages[b] if n else UNDETERMINED for b, n in zip(best, letters)]
-            scores += [min(1.0, float(s[b])) if n else 0.0 for s, b, n in zip(shares, best, letters)]
+            scores += [min(1.0, float(s[b])) if n and b < len(s) - 1 else 0.0 for s, b, n in zip(shares, best, letters)]
         return names, scores
 
 
@@ -140,16 +155,18 @@ def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS, lang_col: str = "
     seen = np.zeros((BUCKETS, len(languages)))
     seen[counts["bucket"], counts["lang"].map(languages.index)] = counts["n"]
     chance = (seen + 0.5) / (seen.sum(axis=0) + 0.5 * BUCKETS)
-    chance[seen.sum(axis=1) == 0] = 1.0
+    chance[seen.sum(axis=1) == 0] = chance.min()
+    chance = np.column_stack((chance, np.full(BUCKETS, OTHER)))
     powers = np.clip(np.rint(np.log2(chance / chance.max(axis=1, keepdims=True))), LEAST_POWER, 0)
     profiles, classes = np.unique(powers, axis=0, return_inverse=True)
-    return LanguageModel(languages, classes.ravel().astype(np.int32), 2.0 ** profiles)
+    return LanguageModel([*languages, UNDETERMINED], classes.ravel().astype(np.int32), 2.0 ** profiles)
 
 
 def predicted_language(model: LanguageModel, text: Column) -> Column:
     """``struct(lang, score)`` for each text: the language with the largest share, and that share.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null, has no letter or is mostly in a language that the
+    model didn't learn is ``und`` with score 0.
     """
     def predict(texts: pd.Series) -> pd.DataFrame:
         names, scores = model.predict(texts.tolist())
@@ -161,8 +178,8 @@ def predicted_language(model: LanguageModel, text: Column) -> Column:
 def in_known_language(docs: DataFrame, least_share: float = 1 / 3, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """``docs`` that are mostly in one of their labelled languages.
 
-    Texts without a letter go, and so do those in which no language reaches
-    ``least_share``.  A missing language is filled in; others stay as labelled.
+    Texts without a letter go, and so do those that are mostly in other
+    languages or in which no language reaches ``least_share``.  A missing language is filled in; others stay as labelled.
     """
     found = docs.withColumn("_language_found", predicted_language(train(docs, lang_col=lang_col, text_col=text_col), F.col(text_col)))
     kept = found.where((F.col("_language_found.lang") != UNDETERMINED) & (F.col("_language_found.score") >= least_share))

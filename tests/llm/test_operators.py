@@ -215,6 +215,18 @@ def test_languages_on_held_out_documents(spark):
     assert in_known_language(docs.where("text is null")).count() == 0
 
 
+@pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
+def test_texts_in_other_languages_go(spark, unknown):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).where("length(text) > 200")
+    known = docs.where(F.col("lang") != unknown)
+    foreign = docs.where(F.col("lang") == unknown).withColumn("lang", F.lit(None).cast("string"))
+    russian = docs.limit(1).withColumns({"lang": F.lit(None).cast("string"), "text": F.lit("Съешь ещё этих мягких французских булок, да выпей чаю. " * 5)})
+    left = in_known_language(known.union(foreign).union(russian)).select("doc_id", "lang", "text").toPandas()
+    ids = {r.doc_id for r in foreign.select("doc_id").collect()}
+    assert left["doc_id"].isin(ids).sum() <= 0.02 * len(ids) and not left["text"].str.startswith("Съешь").any()
+    assert (~left["doc_id"].isin(ids)).sum() >= 0.99 * known.count()
+
+
 def test_text_statistics_and_outliers(spark):
     rows = [(i, prose(i, 150), "en", "a") for i in range(80)] + [(100, " | ".join(prose(1, 150).split()), "en", "a"),
             (101, "\n".join(["same old line"] * 40), "en", "a"), (102, prose(5, 20), None, None)] + [(200 + (i or 9), t, a, s) for i, t, a, s in ODD]
