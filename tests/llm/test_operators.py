@@ -200,6 +200,17 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert all(got[k] == prose(k, 30) for k in range(3, 9))
 
 
+@pytest.mark.parametrize("source", [
+    "<p class='notice'>ad<p>one<article>two</article>", "<ul><li class=share>ad</ul><article><p>two</article>",
+    "<article><ul><li class=share>ad<ul><li>ad</ul><li>two</ul></article>", "<article><table><tr><td class=ad>ad<p>ad<td>two</table></article>",
+    "<form id=page><div>menu</div><article>two</article></form>", "<body><form><div>two</div></form>",
+    "<main><div class='content has-sidebar'><aside><article>ad</article></aside><article>two</article></div></main>",
+    "<div class='has-sidebar'><main>two<div class=ad>ad</div></main></div>", "<article>two</article><div class=related><article>ad</article></div>",
+    "<article><p class=ad>ad<div>two</div></article>", "<article class='widget'>two</article>"])
+def test_main_text_is_found_around_skipped_elements(source):
+    assert pages.blocks(source) == (["two"], "<article" in source or "<main" in source)
+
+
 def test_languages_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     docs = spark.read.parquet(folder)
