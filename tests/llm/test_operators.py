@@ -200,6 +200,13 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert all(got[k] == prose(k, 30) for k in range(3, 9))
 
 
+def test_rare_boilerplate_of_a_large_host(spark):
+    notice = "we keep your visit data for thirty days unless you ask us not to"
+    rows = spark.range(20_000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://h.com/"), "id").alias("url"), F.concat(
+        F.lit("<div>own"), "id", F.lit("</div>"), F.when(F.col("id") % 5000 == 7, F.lit(f"<div>{notice}</div>")).otherwise("")).alias("html"))
+    assert pages.main_text(rows).where(F.col("text") != F.concat(F.lit("own"), "page_id")).count() == 0
+
+
 @pytest.mark.parametrize("source", [
     "<p class='notice'>ad<p>one<article>two</article>", "<ul><li class=share>ad</ul><article><p>two</article>",
     "<article><ul><li class=share>ad<ul><li>ad</ul><li>two</ul></article>", "<article><table><tr><td class=ad>ad<p>ad<td>two</table></article>",
