@@ -139,14 +139,18 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
     """A model of the languages in ``lang_col``; rows without a language or text are left out.
 
-    About ``most`` documents are used, chosen by a hash of the whole row.
+    About ``most`` documents are used if there are more, chosen by a hash of the whole
+    row.  Each language has an equal part of them, so that rare ones are learned.
     Only counts per language and bucket reach the driver: at most ``BUCKETS``
     for each language.  Without any labelled row the model knows no language
     and finds every text undetermined.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, most / max(rows.count(), 1))
-    chosen = rows.where(F.xxhash64(*rows.columns) / F.lit(2.0 ** 64) + 0.5 < share if share < 1 else F.lit(True))
+    sizes = {r[0]: r[1] for r in rows.groupBy(F.col(lang_col).cast("string")).count().collect()}
+    chosen = rows
+    if sum(sizes.values()) > most:
+        shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, most / len(sizes) / n)])
+        chosen = rows.where(F.xxhash64(*rows.columns) / F.lit(2.0 ** 64) + 0.5 <= shares[F.col(lang_col).cast("string")])
     counts = (chosen.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
               .mapInArrow(_counted, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())

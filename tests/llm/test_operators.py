@@ -245,6 +245,11 @@ def test_texts_in_other_languages_go(spark, unknown):
     assert (~left["doc_id"].isin(ids)).sum() >= 0.99 * known.count()
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, prose(i, 20), "rare" if i < 20 else "common", "a") for i in range(3000)]
+    assert train(documents(spark, rows), most=40).languages == ["common", "rare", "und"]
+
+
 def test_text_statistics_and_outliers(spark):
     rows = [(i, prose(i, 150), "en", "a") for i in range(80)] + [(100, " | ".join(prose(1, 150).split()), "en", "a"),
             (101, "\n".join(["same old line"] * 40), "en", "a"), (102, prose(5, 20), None, None)] + [(200 + (i or 9), t, a, s) for i, t, a, s in ODD]
