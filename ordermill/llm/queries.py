@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.infill import fill_in_middle, restored
 from ordermill.llm.language import predicted_language, train
+from ordermill.llm.merges import text_of, token_ids
 from ordermill.llm.mixing import mix_sources
 from ordermill.llm.near_copies import near_copies
 from ordermill.llm.packing import pack, token_pieces
@@ -21,9 +23,9 @@ from ordermill.llm.retrieval import scaled, top_products
 from ordermill.sources.tables import read_table
 
 
-def default_tokenizer() -> str:
-    """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file, the word tokenizer's by default, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +78,19 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page and its length."""
     return main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle sample: its form, cuts, and checksums of the sample and of the text read back."""
+    samples = fill_in_middle(read_table(spark, folder, "documents"))
+    return samples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                          F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Number and checksum of every document's token ids, and a checksum of the text decoded from them."""
+    model = model or default_tokenizer("piece_bpe_32k.model")
+    ids = read_table(spark, folder, "documents").select("doc_id", token_ids(F.col("text"), model).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                      F.sha2(text_of(F.col("ids"), model), 256).alias("decoded_sha256"))
