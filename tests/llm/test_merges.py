@@ -25,39 +25,40 @@ def mixed_text(seed, n):
     return "".join(draw.choice(PARTS) for _ in range(n))
 
 
+def ids(encoder, texts):
+    return [np.frombuffer(one, "<i4").tolist() for one in encoder.encode(texts)]
+
+
 def test_ids_equal_those_of_the_library(library):
-    encoder = merges.MergeEncoder(library)
     texts = ["", " ", "\n", "   a", "a" * 9_000, " " * 9_000, mixed_text(0, 20_000), "".join(random.Random(1).choices("abcdeth世", k=20_000))]
-    for text in texts + [mixed_text(seed, seed % 40) for seed in range(4_000)]:
-        assert np.frombuffer(encoder(text), "<i4").tolist() == library.encode(text), text[:80]
+    texts += [mixed_text(seed, seed % 40) for seed in range(4_000)]
+    assert ids(merges.MergeEncoder(library), texts) == library.encode(texts)
 
 
 def test_longest_piece_first_is_not_always_right(library):
     """The case that needs a step back: the longest first piece does not belong to the result."""
     encoder = merges.MergeEncoder(library)
+    texts = ["▁" + "".join(random.Random(seed).choices("aeinorst", k=12)) for seed in range(300)]
+    pieces, ends = encoder.split(texts)
     stepped_back = 0
-    for seed in range(300):
-        text = "▁" + "".join(random.Random(seed).choices("aeinorst", k=12))
-        longest = max((p for p in encoder.ids if text.startswith(p)), key=len)
-        pieces = encoder.split(text)
-        assert pieces == library.encode(text[1:], out_type=str)
-        stepped_back += pieces[0] != longest
+    for text, found in zip(texts, np.split(pieces, ends[:-1])):
+        assert found.tolist() == library.encode(text[1:])
+        stepped_back += len(encoder.names[found[0]]) < max(len(p) for p in encoder.names.values() if text.startswith(p))
     assert stepped_back
 
 
 def test_little_memory_changes_nothing(library, monkeypatch):
-    monkeypatch.setattr(merges, "PAIRS", 3)
-    monkeypatch.setattr(merges, "STRETCHES", 2)
-    monkeypatch.setattr(merges, "WINDOW", 5)
-    text = mixed_text(5, 3_000)
-    assert np.frombuffer(merges.MergeEncoder(library)(text), "<i4").tolist() == library.encode(text)
+    for name, value in {"PAIRS": 4, "STRETCHES": 2, "STRETCH_CHARS": 3, "TEXT_CHARS": 50, "SLOTS": 8}.items():
+        monkeypatch.setattr(merges, name, value)
+    texts = [mixed_text(seed, 30 * seed) for seed in range(20)]
+    assert ids(merges.MergeEncoder(library), texts) == library.encode(texts)
 
 
 def test_columns_of_ids_and_texts(spark, library):
     texts = [None, "", "a", "a", " two  words\n", mixed_text(7, 500)]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
-    ids = rows.select("doc_id", merges.token_ids(F.col("text"), MODEL).alias("ids"))
-    for row in ids.withColumn("back", merges.text_of(F.col("ids"), MODEL)).collect():
+    encoded = rows.select("doc_id", merges.token_ids(F.col("text"), MODEL).alias("ids"))
+    for row in encoded.withColumn("back", merges.text_of(F.col("ids"), MODEL)).collect():
         wanted = library.encode(texts[row.doc_id] or "") + [library.eos_id()]
         assert row.ids == wanted and row.back == library.decode(wanted)
-    assert ids.limit(0).collect() == []
+    assert encoded.limit(0).collect() == []
