@@ -277,6 +277,8 @@ def text_of(ids: Column, model_path: str) -> Column:
     model = _model(model_path)
 
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array((_encoder(model).processor.decode(one.as_py()) for one in ids), pa.string())
+        decoded, values = _encoder(model).processor.decode, ids.values.to_numpy(zero_copy_only=False)
+        offsets = ids.offsets.to_pylist()
+        return pa.array((decoded(values[a: b].tolist()) for a, b in zip(offsets, offsets[1:])), pa.string())
 
     return F.arrow_udf(decode, "string")(ids)
