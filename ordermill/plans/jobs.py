@@ -12,12 +12,15 @@ import datetime
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import feed_reports
 from ordermill.operators import reports as report_ops
 from ordermill.functions.columns import instant_to_ntz
+from ordermill.plans.current import (apply_changes, current_versions, feed_as_current,
+                                     landed_as_current, latest_per_order, read_current,
+                                     read_optional, upsert_orders)
 from ordermill.session import durable, work_path
 from ordermill.sinks import writers
 from ordermill.sources import feed
@@ -98,7 +101,7 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table_path: str,
     manifest_path = f"{table_path}/manifest"
     files = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"),
                                            F.count(F.lit(1)).alias("n_lines"))
-    loaded = _read_optional(spark, manifest_path)
+    loaded = read_optional(spark, manifest_path)
     pending = files if loaded is None else files.join(loaded.select("file_name"), "file_name",
                                                       "left_anti")
     pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
@@ -143,24 +146,13 @@ def ingest_path(spark: SparkSession, path: str, table_path: str,
     if skip_resends or path.rstrip("/").endswith(".parquet"):
         return ingest_feed(spark, read_lines(spark, path), table_path, skip_resends)
     files = feed.delivered_files(spark, path)
-    loaded = _read_optional(spark, f"{table_path}/manifest")
+    loaded = read_optional(spark, f"{table_path}/manifest")
     if loaded is not None:
         files = files.join(loaded.select("file_name"), "file_name", "left_anti")
     new = [row["path"] for row in files.select("path").collect()]
     return ingest_feed(spark, feed.read_delivered_files(spark, new), table_path) if new else None
 
 
-def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a folder that does not exist yet, or has no files
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text \
-                or "UNABLE_TO_INFER_SCHEMA" in text:
-            return None
-        raise
-
-
 # Schemas of the two parts of an ingested table, for a part with no rows yet.
 PART_SCHEMAS = {
     "orders": ", ".join(f"{name} {feed.SPARK_TYPES[kind]}" for _, name, kind in feed.LINE_FIELDS)
@@ -169,88 +161,69 @@ PART_SCHEMAS = {
 }
 
 
+# Stands in the manifest in place of a batch for a file that was withdrawn.
+WITHDRAWN = "withdrawn"
+
+
 def committed(spark: SparkSession, table_path: str, part: str) -> DataFrame:
-    """Rows of ``orders`` or ``quarantine`` from batches the manifest names."""
-    manifest = _read_optional(spark, f"{table_path}/manifest")
-    data = _read_optional(spark, f"{table_path}/{part}")
+    """Rows of ``orders`` or ``quarantine`` from batches the manifest names,
+    without those of withdrawn files."""
+    manifest = read_optional(spark, f"{table_path}/manifest")
+    data = read_optional(spark, f"{table_path}/{part}")
     if manifest is None or data is None:
         return spark.createDataFrame([], PART_SCHEMAS[part])
     batches = manifest.select("load_batch").distinct()
-    return data.join(batches, "load_batch", "left_semi").drop("load_batch")
-
-
-# ------------------------------------------------------------------ upsert
-
-CURRENT_COLUMNS = ("order_id", "record_no", "country", "item_type", "order_date", "units_sold",
-                   "unit_price", "total_revenue", "total_profit", "loaded_at", "from_feed")
-
-
-# Folders of the current-orders table.  A merge rewrites whole folders.
-ORDER_BUCKETS = 64
-
-
-def latest_per_order(candidates: DataFrame) -> DataFrame:
-    """Keep, per order id, the version with the latest load time, then the
-    larger record number (remaining ties are identical copies).
-
-    Copies are collapsed first by a map-side ``distinct``, so the window on
-    ``order_id`` sees one row per version however many copies were loaded.
+    file = "source_file" if part == "orders" else "file_name"
+    withdrawn = manifest.where(F.col("load_batch") == WITHDRAWN).select(F.col("file_name").alias(file))
+    return (data.join(batches, "load_batch", "left_semi").drop("load_batch")
+            .join(withdrawn, file, "left_anti").select(*[c for c in data.columns if c != "load_batch"]))
+
+
+def loaded_files(spark: SparkSession, table_path: str) -> DataFrame:
+    """``file_name`` and ``received_at`` of every loaded file."""
+    return (spark.read.parquet(f"{table_path}/manifest").where(F.col("load_batch") != WITHDRAWN)
+            .select("file_name", "received_at"))
+
+
+def withdraw_file(spark: SparkSession, table_path: str, current_path: str, file_name: str,
+                  landed: DataFrame) -> DataFrame:
+    """Undo a delivered file: its rows leave the ingested orders, and the
+    current orders become what they were without it.
+
+    For each order of the file, the version loaded last among the landed rows
+    and the other files becomes current again; an order that nothing else
+    mentions is removed.  Other orders are neither read nor written.  The
+    manifest entry that hides the file's rows is written last and keeps later
+    runs from loading the file, so a stopped withdrawal can simply be run
+    again, and a second one finds nothing to do.  The rows stay on disk as the
+    record of what was delivered, but no reader sees them.
+
+    Returns one row per order of the file: ``outcome`` (``removed``,
+    ``unchanged`` if the same record is current as before, else ``restored``),
+    ``old_record_no`` and the version that is current now.
     """
-    w = Window.partitionBy("order_id").orderBy(F.col("loaded_at").desc(),
-                                               F.col("record_no").desc())
-    return (candidates.distinct().withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1).drop("_rn"))
-
-
-def upsert_orders(spark: SparkSession, table_path: str, changes: DataFrame,
-                  base: DataFrame | None = None) -> None:
-    """Merge ``changes`` into the current-orders table at ``table_path``.
-
-    The table is partitioned by ``order_bucket``, a hash of the order id, so
-    every version of an order falls into the same folder whatever changes
-    about it.  A run rewrites only the buckets of the incoming orders: their
-    rows and the changes are reduced to the latest version per order id,
-    checkpointed, and written with dynamic partition overwrite, which
-    replaces exactly those folders.  On the first run the table is built from
-    ``base`` and ``changes``.  Merging the same changes again rewrites the
-    same rows.
-    """
-    def bucketed(rows: DataFrame) -> DataFrame:
-        return rows.select(*CURRENT_COLUMNS).withColumn(
-            "order_bucket", F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int"))
-
-    incoming = bucketed(changes)
-    current = _read_optional(spark, table_path)
-    if current is None:
-        start = incoming
-        if base is not None:
-            start = bucketed(base).unionByName(incoming)
-        (latest_per_order(start).hint("rebalance", "order_bucket").write.mode("overwrite")
-         .partitionBy("order_bucket").parquet(table_path))
-        return
-    touched = current.join(incoming.select("order_bucket").distinct(), "order_bucket", "left_semi")
-    merged = durable(latest_per_order(touched.unionByName(incoming)))
-    (merged.hint("rebalance", "order_bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("order_bucket").parquet(table_path))
-
-
-def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*CURRENT_COLUMNS)
-
-
-def landed_as_current(landed: DataFrame) -> DataFrame:
-    return landed.select(
-        "order_id", "record_no", "country", "item_type", "order_date", "units_sold",
-        "unit_price", "total_revenue", "total_profit",
-        F.col("ingested_at").alias("loaded_at"), F.lit(False).alias("from_feed"))
-
-
-def feed_as_current(ingested: DataFrame, files: DataFrame) -> DataFrame:
-    """Loaded feed rows with the receive time of their file as load time."""
-    return (ingested.join(files, ingested["source_file"] == files["file_name"])
-            .select("order_id", "record_no", "country", "item_type", "order_date",
-                    "units_sold", "unit_price", "total_revenue", "total_profit",
-                    F.col("received_at").alias("loaded_at"), F.lit(True).alias("from_feed")))
+    ingested = committed(spark, table_path, "orders")
+    from_file = F.col("source_file") == file_name
+    orders = durable(ingested.where(from_file).select("order_id").distinct())
+    others = landed_as_current(landed).unionByName(
+        feed_as_current(ingested.where(~from_file), loaded_files(spark, table_path)))
+    remaining = latest_per_order(others.join(orders, "order_id", "left_semi"))
+    before = current_versions(spark, current_path, orders).select(
+        "order_id", F.col("record_no").alias("old_record_no"))
+    versions = durable(orders.join(before, "order_id", "left").join(remaining, "order_id", "left")
+                       .withColumn("removed", F.col("record_no").isNull()))
+    apply_changes(spark, current_path, versions)
+    manifest = f"{table_path}/manifest"
+    known = spark.read.parquet(manifest).where(F.col("file_name") == file_name)
+    if known.where(F.col("load_batch") == WITHDRAWN).isEmpty():
+        mark = known.limit(1).withColumn("load_batch", F.lit(WITHDRAWN))
+        (mark.withColumn("loaded_at", instant_to_ntz(F.current_timestamp()))
+         .coalesce(1).write.mode("append").parquet(manifest))
+    outcome = (F.when(F.col("removed"), "removed")
+               .when(F.col("record_no") == F.col("old_record_no"), "unchanged")
+               .otherwise("restored"))
+    return versions.select("order_id", outcome.alias("outcome"), "old_record_no", "record_no",
+                           "units_sold", "unit_price", "total_revenue")
 
 
 # ----------------------------------------------------------- runnable jobs
@@ -309,14 +282,26 @@ def order_feed_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     current = work_path(spark, "current")
     lines = order_feed_lines(spark, folder)
     ingest_feed(spark, lines, table)
-    manifest = spark.read.parquet(f"{table}/manifest").select("file_name", "received_at")
-    changes = feed_as_current(committed(spark, table, "orders"), manifest)
+    changes = feed_as_current(committed(spark, table, "orders"), loaded_files(spark, table))
     base = landed_as_current(landed_orders(spark, folder))
     upsert_orders(spark, current, changes, base=base)
     upsert_orders(spark, current, changes)
     return read_current(spark, current)
 
 
+def feed_file_withdrawal_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all delivered files, then withdraw the one received last; return what became of its orders."""
+    table = work_path(spark, "ingest")
+    current = work_path(spark, "current")
+    lines, landed = order_feed_lines(spark, folder), landed_orders(spark, folder)
+    ingest_feed(spark, lines, table)
+    files = loaded_files(spark, table)
+    upsert_orders(spark, current, feed_as_current(committed(spark, table, "orders"), files),
+                  base=landed_as_current(landed))
+    last = files.orderBy(F.desc("received_at"), F.desc("file_name")).first()["file_name"]
+    return withdraw_file(spark, table, current, last, landed)
+
+
 def orders_partitioned_write_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write landed orders partitioned by year; count rows per year folder."""
     path = work_path(spark, "orders_by_year")

@@ -332,7 +332,7 @@ def test_upsert_keeps_the_latest_version(spark, tmp_path):
     assert {r.order_id: tuple(r) for r in second} == {k: tuple(v) for k, v in best.items()}
 
 
-def test_upsert_rewrites_only_touched_folders(spark, tmp_path):
+def test_a_small_merge_writes_only_its_orders(spark, tmp_path):
     folder = os.path.join(data_root(), "sf0.001")
     base = jobs.landed_as_current(spark.read.parquet(f"{folder}/landed_orders.parquet"))
     current = str(tmp_path / "current")
@@ -355,7 +355,9 @@ def test_upsert_rewrites_only_touched_folders(spark, tmp_path):
     change = spark.createDataFrame([row], jobs.read_current(spark, current).schema)
     jobs.upsert_orders(spark, current, change)
     after = files()
-    assert sum(after.get(p) != t for p, t in before.items()) == 1
+    assert all(after.get(p) == t for p, t in before.items())
+    written = [p for p in after if p not in before and "/log/" not in p]
+    assert spark.read.parquet(*written).count() == 1
     got = jobs.read_current(spark, current).where(F.col("order_id") == row["order_id"]).collect()
     assert len(got) == 1 and got[0].units_sold == 7
     assert jobs.read_current(spark, current).count() == base.select("order_id").distinct().count()
