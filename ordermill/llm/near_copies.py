@@ -9,10 +9,12 @@ members share part of their sets:
    while a passage that many documents have rarely brings them together.  How
    common a shingle is comes from a table of counters of fixed size; a rough
    count costs time, not links.
-2. Documents joined by such agreements form clusters, which are cut into tiles
-   of similar size.  Inside a pair of tiles, hashed bitmaps bound the overlap
-   of two sets from above, and only pairs that pass have their sorted arrays
-   intersected.
+2. Inside such a group, hashed bitmaps bound the overlap of two sets from
+   above.  Pairs that pass are candidates, and a group passes on no more of them
+   than it takes to connect its members.  Very large groups are connected whole.
+3. Candidates form clusters, which are cut into tiles of similar size.  Pairs
+   inside two tiles that pass the bound on larger bitmaps have their sorted
+   arrays intersected.
 """
 
 from __future__ import annotations
@@ -31,13 +33,15 @@ from ordermill.llm.workspace import Workspace
 
 #: Documents in a tile.
 TILE = 256
+#: Members up to which a group under one shingle is compared pair by pair.
+GROUP = 1000
 #: Shingles for each bucket of hashes, and hashes that a task packs at once.
 BUCKET = 1_000_000
 PACKED = 1_000_000
 #: Counters that tell common shingles from rare ones, and the slices they are added up in.
 SLOTS = 1 << 21
 SLICES = 64
-SET_COLUMNS = ["doc_id", "text_key", "n_shingles", "member", "slice", "counts"]
+SET_COLUMNS = ["doc_id", "text_key", "n_shingles", "member", "bitmap", "slice", "counts"]
 
 
 def band_start(band: int, percent: int) -> int:
@@ -90,25 +94,27 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             waiting.clear()
 
     for batch in batches:
-        sizes, members = [], []
+        sizes, members, bitmaps = [], [], []
         for text in batch.column(2):
             shingles = np.unique(windows(hashes.of(text.as_py()), width))
             sizes.append(len(shingles))
             members.append(set_key(shingles))
+            bitmaps.append(None)
             if members[-1] not in seen:
                 seen.add(members[-1])
+                bitmaps[-1] = _bitmap(shingles, signature_bits(len(shingles))).tobytes() if len(shingles) else None
                 waiting.append(shingles)
                 n_waiting += len(shingles)
                 if n_waiting > PACKED:
                     count()
                     n_waiting = 0
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(members, pa.int64()),
+            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(members, pa.int64()), pa.array(bitmaps, pa.binary()),
              pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names=SET_COLUMNS)
     count()
     if seen:
         slices = [(np.flatnonzero(c) << 32 | c[c > 0]).tobytes() for c in np.split(counts, SLICES)]
-        yield pa.RecordBatch.from_arrays([*[pa.nulls(SLICES, pa.int64())] * 4, pa.array(range(SLICES), pa.int32()),
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(SLICES, pa.int64())] * 4, pa.nulls(SLICES, pa.binary()), pa.array(range(SLICES), pa.int32()),
                                           pa.array(slices, pa.binary())], names=SET_COLUMNS)
 
 
@@ -132,14 +138,19 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield levels()
 
 
-def _stars(keys: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Link the members under each key to its smallest; and the order that sorts
-    keys, and where each key begins in it."""
+def _grouped(keys: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and their distinct members in order, and where each key begins and how many members it has."""
     order = np.lexsort((members, keys))
     keys, members = keys[order], members[order]
+    first = np.append(True, (keys[1:] != keys[:-1]) | (members[1:] != members[:-1]))
+    keys, members = keys[first], members[first]
     begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    first = np.repeat(members[begins], np.diff(np.append(begins, len(keys))))
-    return np.stack([members, first])[:, members != first], order, begins
+    return keys, members, begins, np.diff(np.append(begins, len(keys)))
+
+
+def _stars(members: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A link from every member to the first of its group."""
+    return np.stack([members, np.repeat(members[begins], sizes)])
 
 
 def _dealt(batches: Iterator[pa.RecordBatch], width: int, percent: int, buckets: int,
@@ -147,9 +158,9 @@ def _dealt(batches: Iterator[pa.RecordBatch], width: int, percent: int, buckets:
     """Hashes of the rarest shingles of the task's different sets, dealt into buckets.
 
     A row packs one bucket of many documents: the upper 48 bits of each hash
-    with the place of its set in ``members``.  Hashes that several of these
-    documents have are linked here and sent once, so a hash that very many
-    documents share reaches its bucket once per row.
+    with the place of its set in ``members``.  If more than ``GROUP`` of these
+    documents have a hash, they are linked here and the hash is sent once, named
+    in ``whole``, so one that very many documents share reaches its bucket once per row.
     """
     hashes, seen = WordHashes(), set()
     rare: list[np.ndarray] = []
@@ -164,14 +175,18 @@ def _dealt(batches: Iterator[pa.RecordBatch], width: int, percent: int, buckets:
         rows = []
         for b, chosen in zip(used.tolist(), np.split(order, begins[1:])):
             keys, owners = every[chosen] >> np.uint64(16), owner[chosen]
-            links, by_key, firsts = _stars(keys, owners)
-            sent = by_key[firsts]
+            keys, owners, begins, sizes = _grouped(keys, owners)
+            large = np.repeat(sizes > GROUP, sizes)
+            links = _stars(owners, begins, sizes)[:, large]
+            sent = ~large
+            sent[begins] = True
             table, place = np.unique(owners[sent], return_inverse=True)
-            rows.append((b, table.tobytes(), (keys[sent] << np.uint64(16) | place.astype(np.uint64)).tobytes(), links.tobytes()))
+            rows.append((b, table.tobytes(), (keys[sent] << np.uint64(16) | place.astype(np.uint64)).tobytes(),
+                         keys[begins[sizes > GROUP]].tobytes(), links.tobytes()))
         rare.clear()
         members.clear()
-        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))],
-                                          names=["bucket", "members", "hashes", "links"])
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 4))],
+                                          names=["bucket", "members", "hashes", "whole", "links"])
 
     waiting = 0
     for batch in batches:
@@ -192,25 +207,96 @@ def _dealt(batches: Iterator[pa.RecordBatch], width: int, percent: int, buckets:
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between sets with such a hash in common.  A bucket's rows arrive together."""
-    current, keys, members = None, [], []
+    """Groups of sets that have such a hash in common.  A bucket's rows arrive together.
+
+    A row is a member ``a`` of ``group``; or, for groups too large to compare, a
+    link of ``a`` to ``b``.  Groups with the same members have the same number.
+    """
+    current, keys, members, whole = None, [], [], []
 
     def linked(links: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], names=["a", "b"])
+        links = links[:, links[0] != links[1]]
+        return pa.RecordBatch.from_arrays([pa.nulls(links.shape[1], pa.int64()), pa.array(links[0]), pa.array(links[1])], names=["group", "a", "b"])
+
+    def groups() -> Iterator[pa.RecordBatch]:
+        if not keys:
+            return
+        every, owners, begins, sizes = _grouped(np.concatenate(keys), np.concatenate(members))
+        large = (sizes > GROUP) | np.isin(every[begins], np.concatenate(whole))
+        yield linked(_stars(owners, begins, sizes)[:, np.repeat(large, sizes)])
+        group = mix(np.add.reduceat(mix(owners.view(np.uint64)), begins)).astype(np.int64)
+        small = np.repeat(~large & (sizes > 1), sizes)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(group, sizes)[small]), pa.array(owners[small]),
+                                          pa.nulls(int(small.sum()), pa.int64())], names=["group", "a", "b"])
 
     for batch in batches:
-        for bucket, table, packed, links in zip(*(c.to_pylist() for c in batch.columns)):
+        for bucket, table, packed, thinned, links in zip(*(c.to_pylist() for c in batch.columns)):
             if bucket != current:
-                if len(keys) > 1:
-                    yield linked(_stars(np.concatenate(keys), np.concatenate(members))[0])
-                current, keys, members = bucket, [], []
+                yield from groups()
+                current, keys, members, whole = bucket, [], [], []
             packed = np.frombuffer(packed, np.uint64)
             keys.append(packed >> np.uint64(16))
             members.append(np.frombuffer(table, np.int64)[(packed & np.uint64(0xFFFF)).astype(np.int64)])
+            whole.append(np.frombuffer(thinned, np.uint64))
             if links:
                 yield linked(np.frombuffer(links, np.int64).reshape(2, -1))
-    if len(keys) > 1:
-        yield linked(_stars(np.concatenate(keys), np.concatenate(members))[0])
+    yield from groups()
+
+
+def signature_bits(size: int) -> int:
+    """Bits of a bitmap that tells sets of this size apart: a power of 2 of at least ``size``."""
+    return min(max(64, 1 << (size - 1).bit_length()), 1 << 16)
+
+
+def may_link(sizes: np.ndarray, size: int, differing: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets can link to one of ``size`` when so many bits of their bitmaps differ.
+
+    A bit that differs stands for at least one shingle that only one set has,
+    which bounds the overlap.
+    """
+    both = sizes + size
+    most = np.minimum((both - differing) // 2, np.minimum(sizes, size))
+    return 100 * most >= percent * (both - most)
+
+
+def candidate_links(sizes: np.ndarray, bitmaps: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets of a group whose bitmaps let them link."""
+    words = min(len(b) for b in bitmaps)
+    folded = np.stack([np.bitwise_or.reduce(b.reshape(-1, words), axis=0) for b in bitmaps])
+    part, found = np.arange(len(sizes)), []
+    for i in range(len(sizes) - 1):
+        rest = i + 1 + np.flatnonzero(part[i + 1:] != part[i])
+        differing = np.bitwise_count(folded[rest] ^ folded[i]).sum(axis=1, dtype=np.int64)
+        for j in rest[may_link(sizes[rest], sizes[i], differing, percent)].tolist():
+            if part[i] != part[j]:
+                found.append((i, j))
+                part[part == part[j]] = part[i]
+    return found
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """:func:`candidate_links` of every group; its rows arrive together."""
+    current, members, sizes, bitmaps = None, [], [], []
+    a, b = [], []
+
+    def done() -> None:
+        for i, j in candidate_links(np.array(sizes), bitmaps, percent) if len(members) > 1 else ():
+            a.append(members[i])
+            b.append(members[j])
+
+    for batch in batches:
+        for group, member, size, bitmap in zip(*(c.to_pylist() for c in batch.columns)):
+            if group != current:
+                done()
+                current, members, sizes, bitmaps = group, [], [], []
+            members.append(member)
+            sizes.append(size)
+            bitmaps.append(np.frombuffer(bitmap, np.uint64))
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+        a.clear()
+        b.clear()
+    done()
+    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
 def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
@@ -222,9 +308,7 @@ def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
 def links_in_tiles(sets: list[np.ndarray], tiles: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Enough links to connect what links inside one tile or between two.
 
-    Pairs that found links connect already are not compared.  A bit that
-    differs between two bitmaps stands for at least one shingle that only one
-    set has, which bounds the overlap.
+    Pairs that found links connect already are not compared.
     """
     sizes = np.array([len(s) for s in sets])
     bits = max(64, 1 << int(2 * sizes.max() - 1).bit_length())
@@ -235,10 +319,8 @@ def links_in_tiles(sets: list[np.ndarray], tiles: np.ndarray, percent: int) -> l
         rest = rest[(group[rest] != group[i]) & ((tiles[rest] != tiles[i]) | (not across))]
         if not len(rest):
             continue
-        both = sizes[rest] + sizes[i]
-        most = (both - np.bitwise_count(bitmaps[rest] ^ bitmaps[i]).sum(axis=1, dtype=np.int64)) // 2
-        most = np.minimum(most, np.minimum(sizes[rest], sizes[i]))
-        for j in rest[100 * most >= percent * (both - most)]:
+        differing = np.bitwise_count(bitmaps[rest] ^ bitmaps[i]).sum(axis=1, dtype=np.int64)
+        for j in rest[may_link(sizes[rest], sizes[i], differing, percent)]:
             if group[i] == group[j]:
                 continue
             common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -295,18 +377,22 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
                        F.xxhash64(text_col).alias("text_key"))
     with Workspace(docs.sparkSession, "near-copies") as tables:
         read = tables.store(docs.select("doc_id", "text_key", "text").mapInArrow(
-            lambda b: _sets(b, width), "doc_id long, text_key long, n_shingles long, member long, slice int, counts binary"), "sets")
-        sets = read.where("slice is null").drop("slice", "counts")
+            lambda b: _sets(b, width), "doc_id long, text_key long, n_shingles long, member long, bitmap binary, slice int, counts binary"), "sets")
+        sets = read.where("slice is null").drop("bitmap", "slice", "counts")
         summed = read.where("slice is not null").select("slice", "counts").repartition("slice").sortWithinPartitions("slice").mapInArrow(
             _summed, "slice int, levels binary").collect()  # ``SLICES`` rows, ``SLOTS`` bytes
         levels = docs.sparkSession.sparkContext.broadcast(
             np.frombuffer(b"".join(row["levels"] for row in sorted(summed)), np.uint8))
         buckets = 1 + (sets.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET
-        agreed = (docs.select("text").mapInArrow(lambda b: _dealt(b, width, percent, buckets, levels),
-                                                 "bucket long, members binary, hashes binary, links binary")
-                  .repartition("bucket").sortWithinPartitions("bucket")
-                  .mapInArrow(_agreeing, "a long, b long"))
-        clusters = components(agreed, tables)
+        agreed = tables.store(docs.select("text").mapInArrow(lambda b: _dealt(b, width, percent, buckets, levels),
+                                                             "bucket long, members binary, hashes binary, whole binary, links binary")
+                              .repartition("bucket").sortWithinPartitions("bucket")
+                              .mapInArrow(_agreeing, "group long, a long, b long"), "agreed")
+        bitmaps = read.where("bitmap is not null").groupBy(F.col("member").alias("a")).agg(
+            F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap"))
+        grouped = agreed.where("group is not null").select("group", "a").distinct().join(bitmaps, "a").select("group", "a", "n_shingles", "bitmap")
+        candidates = grouped.repartition("group").sortWithinPartitions("group").mapInArrow(lambda b: _candidates(b, percent), "a long, b long")
+        clusters = components(agreed.where("group is null").select("a", "b").union(candidates), tables)
 
         # One document stands for each set.
         by_member = sets.where("n_shingles > 0").groupBy("member").agg(
