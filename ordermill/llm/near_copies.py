@@ -37,7 +37,7 @@ TILE = 256
 GROUP = 1000
 #: Shingles for each bucket of hashes, and hashes that a task packs at once.
 BUCKET = 1_000_000
-PACKED = 1_000_000
+PACKED = 400_000
 #: Counters that tell common shingles from rare ones, and the slices they are added up in.
 SLOTS = 1 << 21
 SLICES = 64
@@ -86,11 +86,12 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
     """Size and hash of each document's set; then, in slices, how many shingles of
     the task's different sets fall into each slot."""
     hashes, seen = WordHashes(), set()
-    counts, waiting, n_waiting = np.zeros(SLOTS, np.int64), [], 0
+    counts, waiting, n_waiting = np.zeros(SLOTS, np.int32), [], 0
 
     def count() -> None:
         if waiting:
-            counts[:] += np.bincount((np.concatenate(waiting) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+            slots, n = np.unique((np.concatenate(waiting) % np.uint64(SLOTS)).astype(np.int32), return_counts=True)
+            counts[slots] += n.astype(np.int32)
             waiting.clear()
 
     for batch in batches:
@@ -112,10 +113,10 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(members, pa.int64()), pa.array(bitmaps, pa.binary()),
              pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names=SET_COLUMNS)
     count()
-    if seen:
-        slices = [(np.flatnonzero(c) << 32 | c[c > 0]).tobytes() for c in np.split(counts, SLICES)]
-        yield pa.RecordBatch.from_arrays([*[pa.nulls(SLICES, pa.int64())] * 4, pa.nulls(SLICES, pa.binary()), pa.array(range(SLICES), pa.int32()),
-                                          pa.array(slices, pa.binary())], names=SET_COLUMNS)
+    for number, part in enumerate(np.split(counts, SLICES) if seen else ()):
+        used = np.flatnonzero(part)
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 4, pa.nulls(1, pa.binary()), pa.array([number], pa.int32()),
+                                          pa.array([(used << 32 | part[used]).tobytes()], pa.binary())], names=SET_COLUMNS)
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ below ``spark.checkpoint.dir``.  A written table cuts the lineage, survives
 lost executors and gives every later read identical rows.  A workspace deletes
 the tables it wrote when its block ends; tables passed to :meth:`keep` stay
 until the process ends, because the returned DataFrame still reads them.  Inside the
-block, Python workers get small batches; the session's setting is put back.
+block, Python workers get small batches; the session's settings are put back.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ def _delete(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
-#: Texts vary from one word to whole books, so few go to a Python worker at once.
-BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
+#: Texts vary from one word to whole books, so few rows and bytes go to a Python worker at once.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 class Workspace:
@@ -38,12 +38,14 @@ class Workspace:
         self._count = 0
 
     def __enter__(self) -> Workspace:
-        self._batch = self.spark.conf.get(BATCH_SETTING)
-        self.spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+        self._before = {name: self.spark.conf.get(name) for name in BATCH_SETTINGS}
+        for name, value in BATCH_SETTINGS.items():
+            self.spark.conf.set(name, value)
         return self
 
     def __exit__(self, *_) -> None:
-        self.spark.conf.set(BATCH_SETTING, self._batch)
+        for name, value in self._before.items():
+            self.spark.conf.set(name, value)
         for path in self._written:
             _delete(self.spark, path)
         self._written = []
