@@ -35,6 +35,8 @@ from ordermill.llm.workspace import Workspace
 TILE = 256
 #: Members up to which a group under one shingle is compared pair by pair.
 GROUP = 1000
+#: Candidates whose ids are sent to every task, so that other texts stay where they are.
+SENT_IDS = 1_000_000
 #: Shingles for each bucket of hashes, and hashes that a task packs at once.
 BUCKET = 1_000_000
 PACKED = 400_000
@@ -409,6 +411,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
                          & (100 * F.col("low.most") >= percent * F.col("high.least"))).select(
             F.col("low.component").alias("component"), F.col("low.tile").alias("low"), F.col("high.tile").alias("high"))
         in_pairs = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("low", "high"))))
+        if placed.count() <= SENT_IDS:
+            docs = docs.join(F.broadcast(placed.select("doc_id").distinct()), "doc_id", "left_semi")
         texts = placed.join(docs, "doc_id").select("component", "tile", "member", "text")
         compared = (texts.join(in_pairs, ["component", "tile"])
                     .select("component", "low", "high", "tile", "member", "text")
