@@ -55,16 +55,29 @@ def exact_sum_decimal(c: str | Column) -> Column:
     return F.sum(cents(c))
 
 
-def exact_mean(c: str | Column) -> Column:
-    """Mean of doubles: their exact sum divided by the non-null count.
+def total_parts(c: str | Column) -> tuple[Column, Column]:
+    """Two sums of doubles that can be added up later: see :func:`total_of`.
 
     Values are added as decimals with ten places, so the order of rows doesn't
     matter.  The few too large for that are added as doubles.
     """
     exact = col(c).try_cast(FINE)
-    total = F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) \
-        + F.coalesce(F.sum(F.when(exact.isNull(), col(c))), F.lit(0.0))
-    return F.try_divide(total, F.count(col(c)).cast("double"))
+    return F.sum(exact), F.sum(F.when(exact.isNull(), col(c)))
+
+
+def total_of(exact: Column, rest: Column) -> Column:
+    """The total that :func:`total_parts` are the parts of; 0 if there was no value."""
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))
+
+
+def exact_total(c: str | Column) -> Column:
+    """Sum of doubles that doesn't depend on the order of rows."""
+    return total_of(*total_parts(c))
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of doubles: their exact sum divided by the non-null count."""
+    return F.try_divide(exact_total(c), F.count(col(c)).cast("double"))
 
 
 def epoch_micros(c: str | Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import REPORT_KEY, exact_mean
+from ordermill.functions.columns import REPORT_KEY, exact_mean, total_of, total_parts
 from ordermill.operators.reports import rank_top_profits, units_sold_extremes_long
 from ordermill.session import durable
 from ordermill.sources.feed import (
@@ -41,13 +41,17 @@ def used_fields(reports: tuple[int, ...]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(names))
 
 
-def typed_report_rows(parsed: DataFrame, reports: tuple[int, ...]) -> DataFrame:
+def typed_report_rows(parsed: DataFrame, reports: tuple[int, ...],
+                      region_position: int | None = None) -> DataFrame:
     """One row per cleaned line with the typed fields the reports read and a
-    usability flag per report.  Meant to be persisted and shared."""
+    usability flag per report, and with the region if its field is given.
+    Meant to be persisted and shared."""
     typed = with_typed_fields(parsed, used_fields(reports))
     cols = [F.col("file_name"), F.col("line_no"),
             raw_field(2).alias("country"), raw_field(3).alias("item_type"),
             ((F.col("n_fields") >= FIELD_COUNT) & field_ok("order_date")).alias("n_fields_ok")]
+    if region_position is not None:
+        cols.append(raw_field(region_position).alias("region"))
     cols += [F.col(name) for name in used_fields(reports)]
     for r in reports:
         cols.append(report_ok(r).alias(f"_ok{r}"))
@@ -113,6 +117,35 @@ def group_reports(rows: DataFrame, reports: tuple[int, ...]) -> dict[int, DataFr
     return out
 
 
+def group_states(rows: DataFrame) -> DataFrame:
+    """Per group what reports 1-3 are made of, in a form that can be added up:
+    see :func:`merged_states` and :func:`reports_of_states`."""
+    price, units = F.when(F.col("_ok1"), F.col("unit_price")), F.when(F.col("_ok2"), F.col("units_sold"))
+    exact, rest = total_parts(price)
+    return (rows.where("_ok1 or _ok2").groupBy("country", "item_type", F.year("order_date").alias("order_year"))
+            .agg(exact.alias("price_exact"), rest.alias("price_rest"), F.count(price).alias("n_prices"),
+                 F.sum(units.cast("bigint")).alias("total_units_sold"),
+                 F.max(units).alias("max_units_sold"), F.min(units).alias("min_units_sold")))
+
+
+def merged_states(states: DataFrame, more: DataFrame) -> DataFrame:
+    """The states over the lines of both inputs."""
+    summed = ("price_exact", "price_rest", "n_prices", "total_units_sold")
+    return states.unionByName(more).groupBy(*REPORT_KEY).agg(
+        *[F.sum(c).cast(states.schema[c].dataType).alias(c) for c in summed],
+        F.max("max_units_sold").alias("max_units_sold"), F.min("min_units_sold").alias("min_units_sold"))
+
+
+def reports_of_states(states: DataFrame) -> dict[int, DataFrame]:
+    """Reports 1-3; a group without a usable line for a report isn't in it."""
+    mean = F.col("price_total") / F.col("n_prices")
+    priced = states.where("n_prices > 0").withColumn("price_total", total_of(F.col("price_exact"), F.col("price_rest")))
+    counted = states.where("total_units_sold is not null")
+    return {1: priced.select(*REPORT_KEY, mean.alias("avg_unit_price")),
+            2: counted.select(*REPORT_KEY, "total_units_sold"),
+            3: counted.select(*REPORT_KEY, "max_units_sold", "min_units_sold")}
+
+
 def build_report(rows: DataFrame, report: int) -> DataFrame:
     if report == 1:
         return avg_price_report(rows)

@@ -45,6 +45,13 @@ def rejects_folder(prefix: str) -> str:
 read_lines = feed.read_lines
 
 
+def write_reports(results: dict[int, DataFrame], output_prefix: str) -> None:
+    """Write reports as sorted text, each to its own folder, replacing what was there."""
+    for r, result in results.items():
+        shaped = LAYOUT_LINES[r](feed_reports.report_long_form(result, r))
+        writers.write_text(writers.sorted_lines(shaped, r), report_folder(output_prefix, r))
+
+
 def publish_reports(spark: SparkSession, lines: DataFrame, output_prefix: str,
                     reports: tuple[int, ...] = (1, 2, 3, 4)) -> dict[int, DataFrame]:
     """Compute the chosen reports from one read of ``lines`` and publish them.
@@ -68,9 +75,7 @@ def publish_reports(spark: SparkSession, lines: DataFrame, output_prefix: str,
             results.update(feed_reports.group_reports(rows, tuple(grouped)))
         if 4 in reports:
             results[4] = durable(feed_reports.build_report(rows, 4))
-        for r in reports:
-            shaped = LAYOUT_LINES[r](feed_reports.report_long_form(results[r], r))
-            writers.write_text(writers.sorted_lines(shaped, r), report_folder(output_prefix, r))
+        write_reports(results, output_prefix)
     finally:
         rows.unpersist()
     return results
