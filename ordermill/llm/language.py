@@ -33,8 +33,9 @@ LEAST_POWER = -12
 #: further language must bring.  Neighbouring windows overlap, so this is
 #: well above what independent ones would need.
 PENALTY = 8.0
-#: Languages that one document is given at most, and steps for their shares.
-MOST_LANGUAGES = 4
+#: Numbers of languages tried for every document, and steps for their shares.
+#: More languages are tried as long as each raises the penalised likelihood.
+TRIED_LANGUAGES = 4
 STEPS = 12
 #: Documents whose shares are found together.
 BLOCK = 256
@@ -75,12 +76,13 @@ def _moved_to_front(order: np.ndarray, first: np.ndarray) -> np.ndarray:
 class LanguageModel:
     """``classes`` maps a bucket to a row of ``likelihoods`` (class, language).
 
-    The last of ``languages`` is ``UNDETERMINED``, for all that were not learned.
+    With ``other`` the last of ``languages`` is ``UNDETERMINED``, for all that were not learned.
     """
 
     languages: list[str]
     classes: np.ndarray
     likelihoods: np.ndarray
+    other: bool = True
 
     def shares(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Share of each language in each text, and the number of letters."""
@@ -94,15 +96,20 @@ class LanguageModel:
         chosen = np.zeros((len(texts), len(self.languages)))
         everyone = self._fit(counts, np.ones_like(chosen) / len(self.languages))
         order = np.argsort(-everyone, axis=1, kind="stable")
-        single[:, -1] -= penalty  # a short text is no evidence of another language
+        if self.other:
+            single[:, -1] -= penalty  # a short text is no evidence of another language
         order = _moved_to_front(order, np.argmax(single, axis=1))
-        for n in range(1, min(MOST_LANGUAGES, len(self.languages)) + 1):
+        going = np.ones(len(texts), bool)
+        for n in range(1, len(self.languages) + 1):
+            if n > TRIED_LANGUAGES and not going.any():
+                break
             start = np.zeros_like(chosen)
             np.put_along_axis(start, order[:, :n], 1.0, axis=1)
             start /= start.sum(axis=1, keepdims=True)
             found = self._fit(counts, start) if n > 1 else start
-            fit = (counts * np.log(found @ self.likelihoods.T)).sum(axis=1) - penalty * (n - 1 + (found[:, -1] > 0.5))
-            better = fit > best
+            fit = (counts * np.log(found @ self.likelihoods.T)).sum(axis=1) - penalty * (n - 1 + (self.other & (found[:, -1] > 0.5)))
+            better = (fit > best) & (going | (n <= TRIED_LANGUAGES))
+            going = better
             chosen[better], best[better] = found[better], fit[better]
         return chosen, letters
 
@@ -118,8 +125,9 @@ class LanguageModel:
         for i in range(0, len(texts), BLOCK):
             shares, letters = self.shares(texts[i: i + BLOCK])
             best = shares.argmax(axis=1)
-            names += [self.languages[b] if n else UNDETERMINED for b, n in zip(best, letters)]
-            scores += [min(1.0, float(s[b])) if n and b < len(s) - 1 else 0.0 for s, b, n in zip(shares, best, letters)]
+            known = (letters > 0) & (best < len(self.languages) - self.other)
+            names += [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
+            scores += [min(1.0, float(s[b])) if k else 0.0 for s, b, k in zip(shares, best, known)]
         return names, scores
 
 
@@ -136,9 +144,13 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["lang", "bucket", "n"])
 
 
-def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
+def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS, lang_col: str = "lang", text_col: str = "text",
+          other: bool = True) -> LanguageModel:
     """A model of the languages in ``lang_col``; rows without a language or text are left out.
 
+    With ``other`` it also recognises texts in none of them; without, it names
+    the likeliest of them for every text that has a letter.
+
     About ``most`` documents are used if there are more, chosen by a hash of the whole
     row.  Each language has an equal part of them, so that rare ones are learned.
     Only counts per language and bucket reach the driver: at most ``BUCKETS``
@@ -160,17 +172,19 @@ def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS, lang_col: str = "
     seen[counts["bucket"], counts["lang"].map(languages.index)] = counts["n"]
     chance = (seen + 0.5) / (seen.sum(axis=0) + 0.5 * BUCKETS)
     chance[seen.sum(axis=1) == 0] = chance.min()
-    chance = np.column_stack((chance, np.full(BUCKETS, OTHER)))
+    if other:
+        chance = np.column_stack((chance, np.full(BUCKETS, OTHER)))
+        languages.append(UNDETERMINED)
     powers = np.clip(np.rint(np.log2(chance / chance.max(axis=1, keepdims=True))), LEAST_POWER, 0)
     profiles, classes = np.unique(powers, axis=0, return_inverse=True)
-    return LanguageModel([*languages, UNDETERMINED], classes.ravel().astype(np.int32), 2.0 ** profiles)
+    return LanguageModel(languages, classes.ravel().astype(np.int32), 2.0 ** profiles, other)
 
 
 def predicted_language(model: LanguageModel, text: Column) -> Column:
     """``struct(lang, score)`` for each text: the language with the largest share, and that share.
 
-    A text that is null, has no letter or is mostly in a language that the
-    model didn't learn is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0, and so is one
+    mostly in other languages if the model recognises these.
     """
     def predict(texts: pd.Series) -> pd.DataFrame:
         names, scores = model.predict(texts.tolist())

@@ -53,7 +53,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    found = predicted_language(train(docs.where(~held_out)), F.col("text"))
+    found = predicted_language(train(docs.where(~held_out), other=False), F.col("text"))
     return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 

@@ -218,6 +218,16 @@ def test_main_text_is_found_around_skipped_elements(source):
     assert pages.blocks(source) == (["two"], "<article" in source or "<main" in source)
 
 
+@pytest.mark.parametrize("source, text", [
+    ("<article><p class='share-price'>Stock rose</p></article>", "Stock rose"), ("<article><section id=related-work>Others</section></article>", "Others"),
+    ("<article><header><nav>menu</nav><h1>Headline</h1></header><p>one</article>", "Headline|one"),
+    ("<header>site</header><article><div class='post-header'><h1>Headline</h1></div></article>", "Headline"),
+    ("<article><p title=it's>one</p><p data-id='share' title='a > b'>two</p></article>", "one|two"),
+    ("<article>one<div class='share-buttons x'>ad</div><ul id=comments_list>ad</ul><div class='ad-slot-3'>ad</div></article>", "one")])
+def test_article_text_with_telling_words_in_its_markup(source, text):
+    assert pages.blocks(source)[0] == text.split("|")
+
+
 def test_languages_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     docs = spark.read.parquet(folder)
@@ -245,6 +255,21 @@ def test_texts_in_other_languages_go(spark, unknown):
     assert (~left["doc_id"].isin(ids)).sum() >= 0.99 * known.count()
 
 
+def test_every_text_gets_a_learned_language(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    texts = [(1, "ok", None, None), (2, "Съешь ещё этих мягких булок", None, None), (3, "漢字 " * 50, None, None), (4, "12 !", None, None)]
+    got = documents(spark, texts).select("doc_id", predicted_language(train(docs, other=False), F.col("text")).alias("p")).collect()
+    assert [r.p.lang in ("de", "en", "es", "fr") and 0 < r.p.score <= 1 for r in got] == [True] * 3 + [False] and got[3].p.lang == "und"
+
+
+def test_a_text_in_six_languages(spark):
+    words = {lang: [f"{lang * 2}{a}{lang}{b}" for a in "aeiou" for b in "aeiou"] for lang in "bdfgkm"}
+    text = lambda lang, seed: " ".join(random.Random(seed).choices(words[lang], k=300))
+    model = train(documents(spark, [(i, text(lang, i), lang, "a") for i, lang in enumerate("bdfgkm" * 5)]))
+    shares, _ = model.shares([" ".join(text(lang, 99) for lang in "bdfgkm")])
+    assert (shares[0] > 0.1).sum() == 6
+
+
 def test_rare_languages_are_learned(spark):
     rows = [(i, prose(i, 20), "rare" if i < 20 else "common", "a") for i in range(3000)]
     assert train(documents(spark, rows), most=40).languages == ["common", "rare", "und"]
