@@ -2,11 +2,16 @@
 
 A pattern is a multiset of lengths that fits one sequence.  The configuration
 linear program asks for the fewest patterns that cover every length as often
-as it occurs.  It is solved by multiplicative weights: each round covers an
-equal part of the histogram, prices every length by how badly the rounds so
-far covered it, and finds the dearest patterns with a knapsack dynamic
-program.  Whole multiples of the patterns are then taken, and what rounding
-leaves is packed by best fit, longest first.
+as it occurs.
+
+Where many lengths occur, there are patterns without a gap for nearly all of
+them, and prices close to proportional to length are optimal
+(:func:`fractional`).  If the result is above the lower bound, the program is
+solved with free prices (:func:`priced_patterns`): multiplicative weights cover
+the histogram with the patterns known so far, and a knapsack dynamic program
+finds patterns that are worth more than one sequence at the resulting prices.
+Whole multiples of the patterns are then taken, and what rounding leaves is
+packed by best fit, longest first.
 """
 
 from __future__ import annotations
@@ -21,6 +26,12 @@ RATE = 1.0
 #: Shares of the fractional solution that rounding tries.
 SHARES = (1.0, 0.95, 0.9, 0.8, 0.65, 0.5, 0.35, 0.2, 0.1)
 
+#: Accuracy of a cover, searches for new patterns, and multiplications that one
+#: cover may take.  Many lengths get a coarser cover, which costs sequences, not correctness.
+STEP = 0.1
+SEARCHES = 25
+WORK = 100_000_000
+
 Pattern = tuple[tuple[int, int], ...]  # (length, how often), longest first
 
 
@@ -100,6 +111,82 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, Pattern]]:
     return full + [x for group in open_.values() for x in group]
 
 
+def cover(pool: np.ndarray, need: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often to use each pattern (row of ``pool``) to cover ``need``, and prices of the lengths.
+
+    The pattern that is worth most is used again and again, each time until it
+    has covered one length by another step.  Covered lengths lose weight.  Prices
+    are those with the best bound; no pattern of the pool is worth more than 1.
+    """
+    n_lengths = len(need)
+    goal = np.log(max(n_lengths, 2)) / STEP ** 2
+    share = pool / need  # what using a pattern once covers of each length
+    size = 1 / share.max(axis=1)
+    change = (1 - STEP) ** (share * size[:, None])
+    used, weight, covered = np.zeros(len(pool)), np.ones(n_lengths), np.zeros(n_lengths)
+    prices, bound = weight / need, 0.0
+    for _ in range(int(min(2 * n_lengths * goal, WORK / pool.size)) + 1):
+        worth = share @ weight
+        best = int(worth.argmax())
+        if weight.sum() > bound * worth[best]:
+            bound, prices = weight.sum() / worth[best], weight / need / worth[best]
+        used[best] += size[best]
+        covered += share[best] * size[best]
+        weight = weight * change[best]
+        if covered.min() >= goal:
+            break
+        weight /= weight.max()
+    return used / max(covered.mean(), 1e-9), prices
+
+
+def priced_patterns(counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths and a pool of patterns (rows) among which the linear program's best are."""
+    lengths = np.flatnonzero(counts)
+    need = counts[lengths].astype(np.float64)
+    place = {length: i for i, length in enumerate(lengths.tolist())}
+    pool = np.diag(capacity // lengths)
+    known = {row.tobytes() for row in pool}
+    for _ in range(SEARCHES):
+        if pool.size * len(lengths) > WORK:
+            break
+        prices = cover(pool, need)[1]
+        first, new = dearest_fill(prices, lengths, capacity), []
+        for length in lengths.tolist():
+            row, room = np.zeros(len(lengths), pool.dtype), capacity - length
+            row[place[length]] = 1
+            while nxt := first[room]:
+                row[place[nxt]] += 1
+                room -= nxt
+            if row @ prices > 1 + 1e-6 and row.tobytes() not in known:
+                known.add(row.tobytes())
+                new.append(row)
+        if not new:
+            break
+        pool = np.vstack((pool, *new))
+    return lengths, pool
+
+
+def _rounded(counts: np.ndarray, lengths: np.ndarray, pool: np.ndarray, share: float) -> tuple[list[tuple[int, Pattern]], np.ndarray]:
+    """Take a ``share`` of a cover in whole numbers, cover the rest anew, and so on; and what is left."""
+    left, taken = counts.copy(), []
+    while left.any():
+        there = left[lengths] > 0
+        rows = np.flatnonzero(pool[:, there].any(axis=1) & ~pool[:, ~there].any(axis=1))
+        if not len(rows) or not pool[rows][:, there].any(axis=0).all():
+            break
+        used, before = cover(pool[np.ix_(rows, there)], left[lengths][there].astype(np.float64))[0], len(taken)
+        for k in np.argsort(-used, kind="stable"):
+            row = pool[rows[k]]
+            holds = row > 0
+            times = min(int(share * used[k]), int((left[lengths[holds]] // row[holds]).min()))
+            if times > 0:
+                left[lengths[holds]] -= times * row[holds]
+                taken.append((times, tuple((int(length), int(n)) for length, n in zip(lengths[holds][::-1], row[holds][::-1]))))
+        if len(taken) == before:
+            break
+    return taken, left
+
+
 def patterns(counts: np.ndarray, capacity: int) -> list[tuple[int, Pattern]]:
     """``(times, pattern)`` that use up ``counts`` (index: length, from 0 to ``capacity``).
 
@@ -107,6 +194,8 @@ def patterns(counts: np.ndarray, capacity: int) -> list[tuple[int, Pattern]]:
     occur.
     """
     counts = counts.astype(np.int64)
+    sequences = lambda packed: sum(t for t, _ in packed)
+    fewest = -(-int(counts @ np.arange(capacity + 1)) // capacity)
     solution = sorted(fractional(counts, capacity).items(), key=lambda x: (-x[1], x[0]))
     best: list[tuple[int, Pattern]] = []
     for share in SHARES:
@@ -117,6 +206,13 @@ def patterns(counts: np.ndarray, capacity: int) -> list[tuple[int, Pattern]]:
                 for k, n in pattern:
                     left[k] -= whole * n
         packed = taken + best_fit(left, capacity)
-        if not best or sum(t for t, _ in packed) < sum(t for t, _ in best):
+        if not best or sequences(packed) < sequences(best):
             best = packed
+    if sequences(best) > fewest:
+        lengths, pool = priced_patterns(counts, capacity)
+        for share in (1.0, 0.7, 0.4):
+            taken, left = _rounded(counts, lengths, pool, share)
+            packed = taken + best_fit(left, capacity)
+            if sequences(packed) < sequences(best):
+                best = packed
     return best

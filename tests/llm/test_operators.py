@@ -105,7 +105,20 @@ def test_patterns_use_up_the_histogram():
                 used[length] += times * k
         assert (used == counts).all()
         full = -(-int(counts @ np.arange(101)) // 100)
-        assert sum(t for t, _ in packed) <= full * 1.02 + 1 or top == 100
+        assert sum(t for t, _ in packed) <= full * 1.02 + 1
+
+
+def test_few_lengths_that_fit_only_in_the_right_company():
+    counts = np.zeros(1001, int)
+    for pattern in ((256, 388, 354), (382, 77, 533, 5), (378, 304, 263, 53), (387, 298, 15, 297)):
+        for length in pattern:
+            counts[length] += 200
+    packed, used = cutting.patterns(counts, 1000), np.zeros(1001, int)
+    for times, pattern in packed:
+        assert sum(length * k for length, k in pattern) <= 1000
+        for length, k in pattern:
+            used[length] += times * k
+    assert (used == counts).all() and sum(t for t, _ in packed) <= 808
 
 
 def test_packing_places_every_token(spark):
