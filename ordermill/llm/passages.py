@@ -6,9 +6,14 @@ both documents, so documents are grouped by such minima.  Every document of a
 group is compared with the first one and the one before it.
 
 A common phrase can put documents without the passage in those two places.  So
-where a document shares anything, each run of a passage's least length is also
-looked up by its own hash, and the first document that has it is compared too:
-exact repeats are found however common their phrases are.
+where three or more documents share a minimum, whole windows of a passage's least
+length are also looked up, and the first document that has one is compared too:
+
+* each run of words by its own hash, which finds exact repeats however common
+  their phrases are;
+* the smallest shingles of each window under two hash functions together, for
+  many pairs of functions.  A passage with changed words keeps most of them,
+  while a document that only has a phrase seldom has both.
 """
 
 from __future__ import annotations
@@ -31,23 +36,32 @@ PLACE_BITS = 24
 PLACES = 1 << PLACE_BITS
 
 
+#: Pairs of hash functions under which windows of a passage's least length are looked up.
+PAIRS = 16
+
+
+def sliding_minima(values: np.ndarray, least: int) -> np.ndarray:
+    """The smallest of each ``least`` values in a row, from running minima in blocks, from both sides."""
+    blocks = np.append(values, np.full(-len(values) % least, np.iinfo(np.uint64).max, np.uint64)).reshape(-1, least)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(back[: len(values) - least + 1], ahead[least - 1: len(values)])
+
+
 def compact_windows(shingles: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Place, begin and end of every node of the Cartesian tree over ``shingles``
     that spans at least ``least`` of them.
 
     A node spans that much exactly if it is the minimum of some stretch of
     ``least`` shingles, so sliding minima find these nodes without the rest of
-    the tree.  The minima come from running minima in blocks, from both sides.
+    the tree.
     """
     n = len(shingles)
     if n < least:
         return (np.empty(0, np.int64),) * 3
     place = np.uint64(PLACES - 1)
     keyed = (shingles & ~place) | np.arange(n, dtype=np.uint64)
-    blocks = np.append(keyed, np.full(-n % least, np.iinfo(np.uint64).max, np.uint64)).reshape(-1, least)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    smallest = np.minimum(back[: n - least + 1], ahead[least - 1: n])
+    smallest = sliding_minima(keyed, least)
     begins = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
     ends = np.append(begins[1:], len(smallest)) + least - 1
     return (smallest[begins] & place).astype(np.int64), begins, ends
@@ -81,8 +95,21 @@ def _windows(batches: Iterator[pa.RecordBatch], unchanged: int) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], names=["doc", "text_key", "keys", "reaches"])
 
 
-def _runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every run of ``min_words`` words inside what a document shares."""
+def _paired_minima(shingles: np.ndarray, least: int, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each pair of hash functions the keys of the ``wanted`` windows, and where each key begins."""
+    before = None
+    for k in range(PAIRS + 1):
+        now = sliding_minima(mix(shingles + np.uint64(k + 1) * np.uint64(0x9E3779B97F4A7C15)), least)[wanted]
+        if before is not None:
+            keys = mix(before + mix(now))
+            at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            yield keys[at], wanted[at]
+        before = now
+
+
+def _runs(batches: Iterator[pa.RecordBatch], min_words: int, width: int, unchanged: int) -> Iterator[pa.RecordBatch]:
+    """Keys and places of windows of ``min_words`` words: one for each run inside
+    what a document shares, and the paired minima of windows that hold enough of it."""
     hashes = WordHashes()
     for batch in batches:
         for doc, key, text, reaches in zip(*batch.columns):
@@ -92,10 +119,13 @@ def _runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Reco
             np.add.at(change, spans // PLACES, 1)
             np.add.at(change, spans % PLACES, -1)
             alone = np.concatenate(([0], np.cumsum(np.cumsum(change)[:-1] == 0)))
-            at = np.flatnonzero(alone[min_words:] == alone[:-min_words])
-            if len(at):
+            unshared = alone[min_words:] - alone[:-min_words]
+            at, near = np.flatnonzero(unshared == 0), np.flatnonzero(unshared <= min_words - unchanged)
+            if len(near):
+                found = [(windows(words, min_words)[at], at), *_paired_minima(windows(words, width), min_words - width + 1, near)]
+                runs, at = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(windows(words, min_words)[at].view(np.int64)), pa.array(np.full(len(at), doc.as_py())),
+                    [pa.array(runs.view(np.int64)), pa.array(np.full(len(at), doc.as_py())),
                      pa.array(np.full(len(at), key.as_py())), pa.array(at)], names=["run", "doc", "text_key", "begin"])
 
 
@@ -161,25 +191,27 @@ def _shared_windows(docs: DataFrame, owners: DataFrame, unchanged: int) -> DataF
 
     Every document of a key is paired with the first and with the one before
     it, so the pairs of a key grow with its documents, not with their square.
+    ``crowded`` tells that others have the key too, so that pairs may be missing.
     """
     found = docs.mapInArrow(lambda b: _windows(b, unchanged), "doc long, text_key long, keys array<long>, reaches array<long>")
     keyed = found.join(owners, ["doc", "text_key"], "left_semi").select(
         "doc", "text_key", F.explode(F.arrays_zip("keys", "reaches")).alias("w")).select(
         F.col("w.keys").alias("key"), F.struct("doc", "text_key", F.col("w.reaches").alias("reach")).alias("a"))
     same_key = Window.partitionBy("key").orderBy("a")
-    return (keyed.withColumns({"first": F.first("a").over(same_key), "before": F.lag("a").over(same_key)})
-            .where("first.doc != a.doc").select("a", F.explode(F.array("first", "before")).alias("b")).where("b.doc != a.doc")
-            .select(*[F.col(f"{s}.{c}").alias(n) for s in "ab" for c, n in (("doc", s), ("text_key", f"{s}_key"), ("reach", f"{s}_reach"))])
+    return (keyed.withColumns({"first": F.first("a").over(same_key), "before": F.lag("a").over(same_key),
+                               "crowded": F.lag("a", 2).over(same_key).isNotNull()})
+            .where("first.doc != a.doc").select("a", "crowded", F.explode(F.array("first", "before")).alias("b")).where("b.doc != a.doc")
+            .select("crowded", *[F.col(f"{s}.{c}").alias(n) for s in "ab" for c, n in (("doc", s), ("text_key", f"{s}_key"), ("reach", f"{s}_reach"))])
             .distinct())
 
 
-def _first_holders(tables: Workspace, docs: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
-    """For every run of ``min_words`` words the first document that has it, in the columns of ``shared``."""
-    spans = shared.select(F.explode(F.array(*[F.struct(
+def _first_holders(tables: Workspace, docs: DataFrame, shared: DataFrame, min_words: int, width: int, unchanged: int) -> DataFrame:
+    """For every window of ``min_words`` words where many documents share something, the first document that has it too."""
+    spans = shared.where("crowded").select(F.explode(F.array(*[F.struct(
         F.col(s).alias("doc"), F.col(f"{s}_key").alias("text_key"), F.col(f"{s}_reach").alias("reach")) for s in "ab"])).alias("s")).select("s.*")
     spans = spans.groupBy("doc", "text_key").agg(F.collect_set("reach").alias("reaches"))
     runs = tables.store(docs.join(spans, ["doc", "text_key"]).select("doc", "text_key", "text", "reaches").mapInArrow(
-        lambda b: _runs(b, min_words), "run long, doc long, text_key long, begin long"), "runs").withColumn(
+        lambda b: _runs(b, min_words, width, unchanged), "run long, doc long, text_key long, begin long"), "runs").withColumn(
         "reach", F.col("begin") * (PLACES + 1) + min_words)
     firsts = runs.groupBy("run").agg(F.min(F.struct("doc", "text_key", "reach")).alias("b"), F.max("doc").alias("last")).where("last != b.doc")
     return runs.join(firsts, "run").where("doc != b.doc").select(
@@ -212,10 +244,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, width: int = 5, perc
                              .where(F.col("n_words") >= min_words).distinct(), "texts")
         owners = texts.groupBy("text_key").agg(F.min("doc").alias("owner"))
         owned = tables.store(texts.join(owners, "text_key"), "owners")
-        shared = tables.store(_shared_windows(
-            docs, owned.where("doc = owner").select("doc", "text_key"), unchanged_words(least, percent, width)), "shared-windows")
+        unchanged = unchanged_words(least, percent, width)
+        shared = tables.store(_shared_windows(docs, owned.where("doc = owner").select("doc", "text_key"), unchanged), "shared-windows")
         reach = {"begin": lambda c: F.shiftright(c, PLACE_BITS), "end": lambda c: F.col(c).bitwiseAND(PLACES - 1)}
-        links = shared.union(_first_holders(tables, docs, shared, min_words)).groupBy("a", "a_key", "b", "b_key").agg(
+        links = shared.drop("crowded").union(_first_holders(tables, docs, shared, min_words, width, unchanged)).groupBy("a", "a_key", "b", "b_key").agg(
             *[(F.min if k == "begin" else F.max)(f(f"{s}_reach")).alias(f"{s}_{k}") for s in "ab" for k, f in reach.items()])
         links = tables.store(links.withColumn("link", F.xxhash64("a", "a_key", "b", "b_key")), "links")
 

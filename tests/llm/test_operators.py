@@ -174,6 +174,19 @@ def test_passages_made_of_common_phrases(spark):
     assert found == {(8 * p + 7, 8 * p + 3): (60, 114) for p in range(12)}
 
 
+def test_changed_passages_made_of_common_phrases(spark):
+    rows = []
+    for p in range(40):
+        words = prose(f"q{p}", 60).split()
+        changed = [*words[:25 + p % 10], "new", *words[26 + p % 10:]]
+        phrases = [" ".join(w[k: k + 34]) for k in (0, 13, 26) for w in (words, changed)]
+        for part in (*phrases, " ".join(words), *phrases, " ".join(changed)):
+            i = len(rows)
+            rows.append((i, f"{prose(i, 60)} {part} {prose(f'after {i}', 60)}", "en", "a"))
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(documents(spark, rows)).collect()}
+    assert found == {(14 * p + 13, 14 * p + 6) for p in range(40)}
+
+
 def test_passages_with_a_changed_word(spark):
     rows = []
     for k in range(60):
