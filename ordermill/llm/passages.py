@@ -41,11 +41,13 @@ PAIRS = 16
 
 
 def sliding_minima(values: np.ndarray, least: int) -> np.ndarray:
-    """The smallest of each ``least`` values in a row, from running minima in blocks, from both sides."""
-    blocks = np.append(values, np.full(-len(values) % least, np.iinfo(np.uint64).max, np.uint64)).reshape(-1, least)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(back[: len(values) - least + 1], ahead[least - 1: len(values)])
+    """The smallest of each ``least`` values in a row, from minima of runs that double in length."""
+    span = 1
+    while 2 * span <= least:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    rest = least - span
+    return np.minimum(values[: len(values) - rest], values[rest:])
 
 
 def compact_windows(shingles: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,13 +99,15 @@ def _windows(batches: Iterator[pa.RecordBatch], unchanged: int) -> Iterator[pa.R
 
 def _paired_minima(shingles: np.ndarray, least: int, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each pair of hash functions the keys of the ``wanted`` windows, and where each key begins."""
-    before = None
+    shingles, places = shingles[wanted[0]: wanted[-1] + least], wanted - wanted[0]
+    before, changed = None, np.ones(len(wanted), bool)
     for k in range(PAIRS + 1):
-        now = sliding_minima(mix(shingles + np.uint64(k + 1) * np.uint64(0x9E3779B97F4A7C15)), least)[wanted]
+        # Shingles are hashes already, so an odd factor is enough to order them anew.
+        now = sliding_minima(shingles * np.uint64(0x9E3779B97F4A7C15 + 2 * k * 0x5851F42D4C957F2D & 0xFFFFFFFFFFFFFFFF), least)[places]
+        was, changed = changed, np.append(True, now[1:] != now[:-1])
         if before is not None:
-            keys = mix(before + mix(now))
-            at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            yield keys[at], wanted[at]
+            at = np.flatnonzero(was | changed)
+            yield mix(before[at] + mix(now[at])), wanted[at]
         before = now
 
 
