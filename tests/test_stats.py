@@ -168,9 +168,20 @@ def test_anomaly_model_flags_a_planted_line(spark):
 
 def test_kmeans_segments_every_reference_country(spark, folder, orders):
     countries = spark.read.parquet(f"{folder}/country_regions.parquet")
-    got = models.country_segments_kmeans(orders, countries).collect()
+    price_list = spark.read.parquet(f"{folder}/item_price_list.parquet")
+    got = models.country_segments_kmeans(orders, countries, price_list).collect()
     names = [r.country for r in got]
     assert len(names) == len(set(names))
     assert set(names) <= {r.country for r in countries.collect()}
     assert {r.segment for r in got} <= {0, 1, 2, 3}
     assert len({r.segment for r in got}) >= 2
+
+
+def test_segments_tell_item_types_apart(spark):
+    # Made-up countries that each sell one thing; two spell the same type differently.
+    sold = {"Aland": "Hardware", "Borea": "Frozen Meals", "Cadia": " hardware", "Doria": "unheard of"}
+    orders = spark.createDataFrame([(c, i, 10.0) for c, i in sold.items()], "country string, item_type string, total_revenue double")
+    countries = spark.createDataFrame([(c, "North") for c in sold], "country string, region string")
+    price_list = spark.createDataFrame([("Hardware",), ("Frozen Meals",), ("Hardware",)], "item_type string")
+    got = {r.country: r.segment for r in models.country_segments_kmeans(orders, countries, price_list, k=3).collect()}
+    assert got["Aland"] == got["Cadia"] and len(set(got.values())) == 3
