@@ -160,12 +160,20 @@ def blocks(source: str | None) -> tuple[list[str], bool]:
     return found, marked
 
 
-def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _marked_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each page that marks it."""
     for batch in batches:
         pages = [blocks(source.as_py()) for source in batch.column(2)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array([b for b, _ in pages], pa.list_(pa.string())), pa.array([m for _, m in pages])],
-            names=["page_id", "url", "blocks", "marked"])
+        texts = pa.array(["\n".join(b) if m else None for b, m in pages], pa.string())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], names=["page_id", "url", "text"]).filter(texts.is_valid())
+
+
+def _open_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of each page that doesn't mark its main text."""
+    for batch in batches:
+        pages = [blocks(source.as_py()) for source in batch.column(2)]
+        found = pa.array([None if m else b for b, m in pages], pa.list_(pa.string()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["page_id", "url", "blocks"]).filter(found.is_valid())
 
 
 def _stretches(hashes: WordHashes, texts: list[str]) -> tuple[list[int], np.ndarray]:
@@ -206,15 +214,16 @@ def main_text(pages: DataFrame) -> DataFrame:
     Text blocks are in page order, one per line, with character references
     decoded and white space made single.  ``text`` is empty if there is none,
     also for null ``html``.  A page without a URL is compared with the others
-    that have none.  Rows repeated in full count as separate pages.
+    that have none.  Rows repeated in full count as separate pages.  Pages that mark
+    their main text are parsed when the result is read; only the others are stored.
     """
+    pages = pages.select("page_id", "url", "html")
+    page_id = pages.schema["page_id"].dataType.simpleString()
+    marked = pages.mapInArrow(_marked_texts, f"page_id {page_id}, url string, text string")
     with Workspace(pages.sparkSession, "pages") as tables:
-        page_id = pages.schema["page_id"].dataType.simpleString()
-        found = tables.store(pages.select("page_id", "url", "html").mapInArrow(
-            _extracted, f"page_id {page_id}, url string, blocks array<string>, marked boolean"), "blocks")
         host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]*)", 1))
         # Stored, so that every read gives a page the same number.
-        open_pages = tables.store(found.where("NOT marked").select(
+        open_pages = tables.store(pages.mapInArrow(_open_blocks, f"page_id {page_id}, url string, blocks array<string>").select(
             F.monotonically_increasing_id().alias("page"), host.alias("host"), "page_id", "url", "blocks"), "open-pages")
         stretches = tables.store(open_pages.select("page", "host", "blocks").mapInArrow(
             _counted, "page long, host string, stretches array<long>").select("page", "host", F.explode("stretches").alias("stretch")), "stretches")
@@ -222,5 +231,4 @@ def main_text(pages: DataFrame) -> DataFrame:
         shared = stretches.join(common, ["host", "stretch"]).groupBy("page").agg(F.collect_list("stretch").alias("shared"))
         compared = open_pages.join(shared, "page", "left").select("page_id", "url", "blocks", "shared").mapInArrow(
             _without_shared, f"page_id {page_id}, url string, text string")
-        marked = found.where("marked").select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
-        return tables.keep(marked.union(compared), "text")
+        return marked.union(tables.keep(compared, "text"))

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from ordermill.llm.packing import pack, token_pieces
 from ordermill.llm.passages import matching_stretches, repeated_passages, without_repeated_passages
 from ordermill.llm.quality import robust_outliers
 from ordermill.llm.revisits import resolve_revisits
+from ordermill.session import checkpoint_dir
 
 DOCS = "doc_id long, text string, lang string, source string, _size string"
 
@@ -226,6 +228,16 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert all(got[k] == prose(k, 30) for k in range(3, 9))
 
 
+def test_texts_of_marked_pages_are_not_stored(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file://"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    rows = [(k, "http://h.com", f"<article>{prose(k, 400)}</article>") for k in range(200)]
+    before = stored()
+    got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert stored() - before < 20_000
+    assert {r.page_id: r.text for r in got.collect()} == {k: prose(k, 400) for k in range(200)}
+
+
 def test_rare_boilerplate_of_a_large_host(spark):
     notice = "we keep your visit data for thirty days unless you ask us not to"
     rows = spark.range(20_000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://h.com/"), "id").alias("url"), F.concat(
