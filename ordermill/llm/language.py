@@ -199,6 +199,8 @@ def in_known_language(docs: DataFrame, least_share: float = 1 / 3, lang_col: str
     Texts without a letter go, and so do those that are mostly in other
     languages or in which no language reaches ``least_share``.  A missing language is filled in; others stay as labelled.
     """
-    found = docs.withColumn("_language_found", predicted_language(train(docs, lang_col=lang_col, text_col=text_col), F.col(text_col)))
+    predicted = predicted_language(train(docs, lang_col=lang_col, text_col=text_col), F.col(text_col))
+    # The filter isn't moved below a generator, where it would predict every language a second time.
+    found = docs.select("*", F.explode(F.array(predicted)).alias("_language_found"))
     kept = found.where((F.col("_language_found.lang") != UNDETERMINED) & (F.col("_language_found.score") >= least_share))
     return kept.select(*[F.coalesce(F.col(c), F.col("_language_found.lang")).alias(c) if c == lang_col else F.col(c) for c in docs.columns])

@@ -293,6 +293,11 @@ def test_texts_in_other_languages_go(spark, unknown):
     assert (~left["doc_id"].isin(ids)).sum() >= 0.99 * known.count()
 
 
+def test_languages_are_predicted_once(spark, capsys):
+    in_known_language(documents(spark, ODD)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_every_text_gets_a_learned_language(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     texts = [(1, "ok", None, None), (2, "Съешь ещё этих мягких булок", None, None), (3, "漢字 " * 50, None, None), (4, "12 !", None, None)]
