@@ -12,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ordermill.llm import chat, cutting, pages, retrieval
 from ordermill.llm.language import in_known_language, predicted_language, train
@@ -21,6 +22,7 @@ from ordermill.llm.packing import pack, token_pieces
 from ordermill.llm.passages import matching_stretches, repeated_passages, without_repeated_passages
 from ordermill.llm.quality import robust_outliers
 from ordermill.llm.revisits import resolve_revisits
+from ordermill.llm.tokens import WordTokens
 from ordermill.session import checkpoint_dir
 
 DOCS = "doc_id long, text string, lang string, source string, _size string"
@@ -123,6 +125,23 @@ def test_few_lengths_that_fit_only_in_the_right_company():
     assert (used == counts).all() and sum(t for t, _ in packed) <= 808
 
 
+def test_new_words_of_a_text_are_encoded_together():
+    class Counting:
+        calls, real = 0, Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+        def encode(self, *args, **options):
+            self.calls += 1
+            return self.real.encode(*args, **options)
+
+    tokens = WordTokens(Counting(), limit=150)
+    odd = "don't 's x\u0301 \u0301y \ufb01 \u0130stanbul \u1e9e \ud55c\uad6d\uc5b4 \u1112\u1161\u11ab a\x1cb \x85 <|endoftext|> \U0001f469\u200d\U0001f467 12,5"
+    texts = [odd, prose(1, 400), f"{odd}\n{prose(2, 90)}", prose(1, 400), "", None]
+    for text in texts:
+        expected = Counting.real.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(tokens.of(text), "<u4").tolist() == expected
+    assert tokens.tokenizer.calls <= 20
+
+
 def test_packing_places_every_token(spark):
     docs = documents(spark, [(i, prose(i, 3 + i * 7 % 200), "en", "a") for i in range(120)] + ODD)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
