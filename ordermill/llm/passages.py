@@ -38,16 +38,19 @@ PLACES = 1 << PLACE_BITS
 
 #: Pairs of hash functions under which windows of a passage's least length are looked up.
 PAIRS = 16
+#: Windows of a text for which this is done at once, about, which bounds memory.
+PAIRED = 1 << 15
+FACTORS = np.array([0x9E3779B97F4A7C15 + 2 * k * 0x5851F42D4C957F2D & 0xFFFFFFFFFFFFFFFF for k in range(PAIRS + 1)], np.uint64)
 
 
 def sliding_minima(values: np.ndarray, least: int) -> np.ndarray:
-    """The smallest of each ``least`` values in a row, from minima of runs that double in length."""
+    """The smallest of each ``least`` values in a row (last axis), from minima of runs that double in length."""
     span = 1
     while 2 * span <= least:
-        values = np.minimum(values[:-span], values[span:])
+        values = np.minimum(values[..., :-span], values[..., span:])
         span *= 2
     rest = least - span
-    return np.minimum(values[: len(values) - rest], values[rest:])
+    return np.minimum(values[..., : values.shape[-1] - rest], values[..., rest:])
 
 
 def compact_windows(shingles: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,18 +100,24 @@ def _windows(batches: Iterator[pa.RecordBatch], unchanged: int) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], names=["doc", "text_key", "keys", "reaches"])
 
 
-def _paired_minima(shingles: np.ndarray, least: int, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each pair of hash functions the keys of the ``wanted`` windows, and where each key begins."""
+def long_runs(shingles: np.ndarray, width: int, length: int) -> np.ndarray:
+    """A hash for each run of ``length`` words, from the ``shingles`` of ``width`` words that cover it."""
+    n = len(shingles) - length + width
+    total = np.full(max(n, 0), length, np.uint64)
+    for begin in sorted({*range(0, length - width, width), length - width}):
+        total = mix(total + shingles[begin: begin + len(total)])
+    return total
+
+
+def paired_minima(shingles: np.ndarray, least: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the ``wanted`` windows for all pairs of hash functions, and where each key begins."""
     shingles, places = shingles[wanted[0]: wanted[-1] + least], wanted - wanted[0]
-    before, changed = None, np.ones(len(wanted), bool)
-    for k in range(PAIRS + 1):
-        # Shingles are hashes already, so an odd factor is enough to order them anew.
-        now = sliding_minima(shingles * np.uint64(0x9E3779B97F4A7C15 + 2 * k * 0x5851F42D4C957F2D & 0xFFFFFFFFFFFFFFFF), least)[places]
-        was, changed = changed, np.append(True, now[1:] != now[:-1])
-        if before is not None:
-            at = np.flatnonzero(was | changed)
-            yield mix(before[at] + mix(now[at])), wanted[at]
-        before = now
+    # Shingles are hashes already, so an odd factor is enough to order them anew.
+    smallest = sliding_minima(shingles * FACTORS[:, None], least)[:, places]
+    changed = np.ones(smallest.shape, bool)
+    np.not_equal(smallest[:, 1:], smallest[:, :-1], out=changed[:, 1:])
+    pair, at = np.nonzero(changed[:-1] | changed[1:])
+    return mix(smallest[pair, at] + mix(smallest[pair + 1, at])), wanted[at]
 
 
 def _runs(batches: Iterator[pa.RecordBatch], min_words: int, width: int, unchanged: int) -> Iterator[pa.RecordBatch]:
@@ -126,13 +135,26 @@ def _runs(batches: Iterator[pa.RecordBatch], min_words: int, width: int, unchang
             unshared = alone[min_words:] - alone[:-min_words]
             at, near = np.flatnonzero(unshared == 0), np.flatnonzero(unshared <= min_words - unchanged)
             if len(near):
-                found = [(windows(words, min_words)[at], at), *_paired_minima(windows(words, width), min_words - width + 1, near)]
+                shingles = windows(words, width)
+                found = [(long_runs(shingles, width, min_words)[at], at), *(
+                    paired_minima(shingles, min_words - width + 1, some) for some in np.array_split(near, 1 + len(near) // PAIRED))]
                 runs, at = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(runs.view(np.int64)), pa.array(np.full(len(at), doc.as_py())),
                      pa.array(np.full(len(at), key.as_py())), pa.array(at)], names=["run", "doc", "text_key", "begin"])
 
 
+def packed(shingles: np.ndarray) -> np.ndarray:
+    """The lower 48 bits of each shingle as a row of bytes, enough to tell the shingles of two documents apart."""
+    return shingles.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // 6, 8), np.uint8)
+    whole[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return whole.view("<u8").ravel()
+
+
 def matching_stretches(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> list[tuple[int, int]]:
     """Stretches of ``a`` of at least ``least`` shingles, ``percent`` of them also in ``b``.
 
@@ -140,7 +162,10 @@ def matching_stretches(a: np.ndarray, b: np.ndarray, least: int, percent: int) -
     to be long enough.  Every stretch that meets the share has its common
     shingles in one of those returned; none of these lies inside another.
     """
-    common = np.isin(a, b)
+    if not len(a) or not len(b):
+        return []
+    ordered = np.sort(b)
+    common = ordered[np.minimum(np.searchsorted(ordered, a), len(b) - 1)] == a
     edges = np.flatnonzero(np.diff(np.concatenate(([0], common.view(np.int8), [0]))))
     begins, ends = edges[::2], edges[1::2]
     if len(a) < least or not len(begins):
@@ -173,7 +198,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
                 doc, text, shingles = (owners[i].as_py(), key), texts[i], None
             elif (owners[i].as_py(), key) == doc:
                 if shingles is None:
-                    shingles = windows(hashes.of(text.as_py()), width)
+                    shingles = packed(windows(hashes.of(text.as_py()), width))
                 rows.append((link, side, begin, shingles[begin:end].tobytes()))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
@@ -185,7 +210,7 @@ def _compared(batches: Iterator[pa.RecordBatch], width: int, least: int, percent
     for batch in batches:
         links, offsets, a, b = (c.to_pylist() for c in batch.columns)
         rows = [(link, offset + s, offset + e + width - 1) for link, offset, x, y in zip(links, offsets, a, b)
-                for s, e in matching_stretches(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), least, percent)]
+                for s, e in matching_stretches(unpacked(x), unpacked(y), least, percent)]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], names=["link", "begin", "end"])
 
@@ -303,5 +328,8 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         F.collect_set(F.struct("begin", "end")).alias("_passage_spans"))
     joined = docs.join(spans, (docs[id_col].cast("long") == spans["_passage_id"]) & (F.xxhash64(docs[text_col]) == spans["_passage_text"]), "left")
     cut = F.pandas_udf(_cut, "string")(F.when(F.col("_passage_spans").isNotNull(), docs[text_col]), F.col("_passage_spans"))
-    return (joined.withColumn("_passage_cut", cut).where(F.col("_passage_cut").isNull() | F.col("_passage_cut").rlike(WORD))
-            .select(*[F.coalesce("_passage_cut", docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns]))
+    # Written here, because only inside of a workspace texts reach Python in small batches.
+    with Workspace(docs.sparkSession, "passages") as tables:
+        return tables.keep(
+            joined.withColumn("_passage_cut", cut).where(F.col("_passage_cut").isNull() | F.col("_passage_cut").rlike(WORD))
+            .select(*[F.coalesce("_passage_cut", docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns]), "cut")

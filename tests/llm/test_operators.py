@@ -19,9 +19,10 @@ from ordermill.llm.language import in_known_language, predicted_language, train
 from ordermill.llm.mixing import mix_sources, mixed_documents
 from ordermill.llm.near_copies import near_copies, rarest, without_near_copies
 from ordermill.llm.packing import pack, token_pieces
-from ordermill.llm.passages import matching_stretches, repeated_passages, without_repeated_passages
+from ordermill.llm.passages import FACTORS, long_runs, matching_stretches, packed, paired_minima, repeated_passages, unpacked, without_repeated_passages
 from ordermill.llm.quality import robust_outliers
 from ordermill.llm.revisits import resolve_revisits
+from ordermill.llm.shingles import windows
 from ordermill.llm.tokens import WordTokens
 from ordermill.session import checkpoint_dir
 
@@ -142,6 +143,29 @@ def test_new_words_of_a_text_are_encoded_together():
     assert tokens.tokenizer.calls <= 20
 
 
+def test_windows_are_looked_up_by_runs_and_paired_minima():
+    words = np.random.default_rng(5).integers(0, 2 ** 64, 300, np.uint64)
+    shingles = windows(np.concatenate((words, words[100:160])), 5)
+    for length in (50, 52):
+        runs = long_runs(shingles, 5, length)
+        assert len(runs) == 361 - length and runs[100] == runs[300] and len(set(runs.tolist())) == len(runs) - (61 - length)
+    wanted = np.arange(20, 260)
+    keys, begins = paired_minima(shingles, 46, wanted)
+    expected = []
+    for k in range(len(FACTORS) - 1):
+        pairs = [tuple(int((shingles[w: w + 46] * f).min()) for f in FACTORS[k: k + 2]) for w in wanted]
+        expected += [(pair, w) for i, (pair, w) in enumerate(zip(pairs, wanted.tolist())) if i == 0 or pair != pairs[i - 1]]
+    assert begins.tolist() == [w for _, w in expected]
+    assert len(set(keys.tolist())) == len({pair for pair, _ in expected})
+
+
+def test_packed_shingles_take_six_bytes():
+    shingles = np.random.default_rng(6).integers(0, 2 ** 64, 90, np.uint64)
+    data = packed(shingles)[10:70].tobytes()
+    assert len(data) == 360 and (unpacked(data) == shingles[10:70] & np.uint64(2 ** 48 - 1)).all()
+    assert len(unpacked(b"")) == 0
+
+
 def test_packing_places_every_token(spark):
     docs = documents(spark, [(i, prose(i, 3 + i * 7 % 200), "en", "a") for i in range(120)] + ODD)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
