@@ -22,7 +22,9 @@ from ordermill.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents mostly in one of the languages that the corpus is labelled with."""
-    return in_known_language(docs)
+    # Written here, because only inside of a workspace texts reach Python in small batches.
+    with Workspace(spark, "language") as tables:
+        return tables.keep(in_known_language(docs), "known")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ordermill.llm import chat, cutting, pages, retrieval
 from ordermill.llm.language import in_known_language, predicted_language, train
 from ordermill.llm.mixing import mix_sources, mixed_documents
@@ -341,6 +342,12 @@ def test_languages_are_predicted_once(spark, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_first_stage_of_the_corpus_is_written_while_batches_are_small(spark, capsys):
+    known = corpus_pipeline.known_language(spark, documents(spark, ODD), "")
+    known.explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
+
+
 def test_every_text_gets_a_learned_language(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     texts = [(1, "ok", None, None), (2, "Съешь ещё этих мягких булок", None, None), (3, "漢字 " * 50, None, None), (4, "12 !", None, None)]
