@@ -2,23 +2,28 @@
 
 Mark-up settles most of a page: menus, footers, adverts and the like are named
 by their tags or classes, and an ``article`` or ``main`` element holds the main
-text.  Where a page marks no main text, boilerplate is found by repetition:
-short stretches of tokens are counted over all pages of a host, and what
-several of them share is dropped.
+text.  What it leaves in doubt is settled by repetition: all text of a page that
+marks none, and inside of articles the elements of which only a part of the name
+is telling, such as ``share-this-story``.  The suffixes of these texts are sorted, so that
+what several pages of a host have in common comes together, and blocks made of
+it are dropped.  An article's block must be in different articles, not in copies of one.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.shingles import WordHashes, windows
+from ordermill.llm.passages import sliding_minima
+from ordermill.llm.shingles import WordHashes, mix, windows
 from ordermill.llm.workspace import Workspace
 
 #: Elements that never hold main text; the first ones hold raw text up to their end tag.
@@ -52,17 +57,21 @@ _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s
 STRETCH = 8
 PAGES = 3
 COVERED = 0.8
+#: Bits that tell which stretches may be repeated, so that few others are looked up.
+SLOTS = 1 << 24
 
 
-def _set_aside(attributes: str, inside: bool) -> bool:
-    """Whether an element's class, id or role says that it holds no main text."""
+def _set_aside(attributes: str, inside: bool) -> bool | None:
+    """Whether an element's class, id or role says that it holds no main text; None if that is in doubt."""
+    doubt = False
     for value in _NAMES.findall(attributes):
         for name in value.strip("\"'").split():
             words = re.split("[_-]+", name)
             telling = [w for w in words if ASIDE_WORD.fullmatch(w) and not (inside and HEADING.fullmatch(w))]
             if telling and all(w in telling or BOX_WORD.fullmatch(w) for w in words):
                 return True
-    return False
+            doubt = doubt or bool(telling)
+    return None if doubt else False
 
 
 def _closed(names: list[str], end: bool, name: str) -> int:
@@ -85,16 +94,17 @@ def _closed(names: list[str], end: bool, name: str) -> int:
     return left
 
 
-def _parsed(source: str, holders: tuple[str, ...], forms: bool) -> tuple[list[str], bool, set[str], set[str]]:
-    """Blocks and mark as in :func:`blocks`, and the marks seen outside and inside of skipped elements.
+def _parsed(source: str, holders: tuple[str, ...], forms: bool) -> tuple[list[tuple[str, bool]], bool, set[str], set[str]]:
+    """Blocks and mark as in :func:`parts`, and the marks seen outside and inside of skipped elements.
 
     A form, or an element skipped for its class, is entered after all when one
     of ``holders`` begins in it.  With ``forms`` forms are never skipped.
     """
-    found: list[tuple[bool, str]] = []
+    found: list[tuple[bool, str, bool]] = []
     text: list[str] = []
     names: list[str] = []
     firm: list[bool] = []  # elements that are skipped whatever they hold
+    doubts: list[bool] = []  # elements that may hold no main text
     outside: set[str] = set()
     hidden: set[str] = set()
     at, position, skipping = 0, 0, None
@@ -102,7 +112,7 @@ def _parsed(source: str, holders: tuple[str, ...], forms: bool) -> tuple[list[st
     def close() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         if block:
-            found.append((any(m in names for m in MAIN), block))
+            found.append((any(m in names for m in MAIN), block, any(doubts)))
         text.clear()
 
     while m := _TAG.search(source, position):
@@ -118,7 +128,7 @@ def _parsed(source: str, holders: tuple[str, ...], forms: bool) -> tuple[list[st
             elif name == "br":
                 text.append(" ")
         left = _closed(names, end, name)
-        del names[left:], firm[left:]
+        del names[left:], firm[left:], doubts[left:]
         if skipping is not None and left <= skipping:
             skipping = None
         if end or name in VOID:
@@ -133,19 +143,20 @@ def _parsed(source: str, holders: tuple[str, ...], forms: bool) -> tuple[list[st
             (outside if skipping is None else hidden).add(name)
         inside = any(m in names for m in MAIN)
         by_tag = name in ASIDE and not (forms and name == "form" or inside and name == "header")
-        if skipping is None and name not in ("body", "html", *MAIN) and (
-                by_tag or _set_aside(m[3], inside)):
+        aside = skipping is None and name not in ("body", "html", *MAIN) and (by_tag or _set_aside(m[3], inside))
+        if aside:
             skipping = len(names)
+        doubts.append(aside is None and inside)
         names.append(name)
         firm.append(by_tag and name != "form")
     if skipping is None:
         text.append(source[at:])
         close()
-    return [b for inside, b in found if inside or not outside], bool(outside), outside, hidden
+    return [(b, doubt or not outside) for inside, b, doubt in found if inside or not outside], bool(outside), outside, hidden
 
 
-def blocks(source: str | None) -> tuple[list[str], bool]:
-    """Text blocks outside menus and the like; and whether the page marks its main text.
+def parts(source: str | None) -> tuple[list[tuple[str, bool]], bool]:
+    """Text blocks outside menus and the like, each with whether it may be no main text; and whether the page marks that.
 
     If it does, only blocks inside the mark are returned.  A form or an element
     with a telling class isn't skipped if it holds the page's ``main`` element
@@ -160,52 +171,130 @@ def blocks(source: str | None) -> tuple[list[str], bool]:
     return found, marked
 
 
-def _marked_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each page that marks it."""
-    for batch in batches:
-        pages = [blocks(source.as_py()) for source in batch.column(2)]
-        texts = pa.array(["\n".join(b) if m else None for b, m in pages], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], names=["page_id", "url", "text"]).filter(texts.is_valid())
+def blocks(source: str | None) -> tuple[list[str], bool]:
+    """The blocks of :func:`parts` alone, and the mark."""
+    found, marked = parts(source)
+    return [b for b, _ in found], marked
 
 
-def _open_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The blocks of each page that doesn't mark its main text."""
-    for batch in batches:
-        pages = [blocks(source.as_py()) for source in batch.column(2)]
-        found = pa.array([None if m else b for b, m in pages], pa.list_(pa.string()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["page_id", "url", "blocks"]).filter(found.is_valid())
+def _doubtful(found: list[tuple[str, bool]]) -> str:
+    return "\n".join(b for b, doubt in found if doubt)
 
 
-def _stretches(hashes: WordHashes, texts: list[str]) -> tuple[list[int], np.ndarray]:
-    """Tokens in each block of a page, and a hash for each ``STRETCH`` tokens of the page in a row."""
-    streams = [hashes.of(t) for t in texts]
-    tokens = np.concatenate([np.empty(0, np.uint64), *streams])
-    return [len(s) for s in streams], (windows(tokens, STRETCH) if len(tokens) >= STRETCH else tokens[:0]).view(np.int64)
+def _tokens(hashes: WordHashes, host: int, text: str) -> np.ndarray:
+    """A 32-bit number for each word; two hosts have different ones for the same word."""
+    return mix(hashes.of(text) + np.uint64(host & 0xFFFFFFFFFFFFFFFF)) >> np.uint64(32)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different stretches of each page."""
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The suffixes of pages' doubtful text, dealt by a key that their first tokens give.
+
+    Suffixes that follow each other mostly have the same key and are sent as one run of
+    tokens, in which all but the last ``STRETCH - 1`` begin one.  ``pages`` counts the
+    pages with it.  A page gives each beginning once.
+    """
     hashes = WordHashes()
     for batch in batches:
-        found = [np.unique(_stretches(hashes, texts)[1]) for texts in batch.column(2).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], names=["page", "host", "stretches"])
-
+        runs: Counter[tuple[int, bytes]] = Counter()
+        for host, source in zip(batch.column(0).to_pylist(), batch.column(1)):
+            tokens = _tokens(hashes, host, _doubtful(parts(source.as_py())[0]))
+            if len(tokens) < STRETCH:
+                continue
+            once = np.zeros(len(tokens) - STRETCH + 1, bool)
+            once[np.unique(windows(tokens, STRETCH), return_index=True)[1]] = True
+            # Runs of three words are rarer than words, so no key gathers much.
+            keys = sliding_minima(windows(tokens, 3), STRETCH - 2)
+            edges = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | (once[1:] != once[:-1]), [True])))
+            data = tokens.astype("<u4").tobytes()
+            runs.update((int(keys[begin]), data[4 * begin: 4 * (end + STRETCH - 1)])
+                        for begin, end in zip(edges.tolist(), edges[1:].tolist()) if once[begin])
+        keys, tokens = zip(*runs) if runs else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(tokens, pa.binary()),
+                                          pa.array(list(runs.values()), pa.int64())], names=["key", "tokens", "pages"])
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort the suffixes and return the beginnings that ``PAGES`` pages have.  Rows arrive in the order of their keys."""
+    keys, begins, counts = np.empty(0, np.int64), np.empty((0, STRETCH), np.uint32), np.empty(0, np.int64)
+
+    def repeats(last: np.ndarray) -> pa.RecordBatch:
+        stretches = windows(begins[last & (counts >= PAGES)].astype(np.uint64).ravel(), STRETCH)[::STRETCH]
+        return pa.RecordBatch.from_arrays([pa.array(stretches.view(np.int64))], names=["stretch"])
 
-def _without_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the blocks that are mostly covered by shared stretches."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        data = batch.column(1).to_pylist()
+        tokens, ends = np.frombuffer(b"".join(data), "<u4"), np.cumsum([len(d) // 4 for d in data])
+        whole = np.ones(len(tokens), bool)
+        for k in range(1, STRETCH):
+            whole[ends - k] = False
+        at = np.flatnonzero(whole)
+        row = np.searchsorted(ends, at, side="right")
+        keys = np.concatenate([keys, batch.column(0).to_numpy()[row]])
+        begins = np.concatenate([begins, np.lib.stride_tricks.sliding_window_view(tokens, STRETCH)[at]])
+        counts = np.concatenate([counts, batch.column(2).to_numpy()[row]])
+        order = np.lexsort((*begins.T[::-1], keys))
+        keys, begins = keys[order], begins[order]
+        # Neighbours in this order that begin with the same tokens are one repeat.
+        first = np.flatnonzero(np.append(True, (begins[1:] != begins[:-1]).any(axis=1)))
+        keys, begins, counts = keys[first], begins[first], np.add.reduceat(counts[order], first)
+        waiting = keys == keys[-1]  # the next batch may have more of this key
+        yield repeats(~waiting)
+        keys, begins, counts = keys[waiting], begins[waiting], counts[waiting]
+    if len(keys):
+        yield repeats(np.ones(len(keys), bool))
+
+
+def _holders(batches: Iterator[pa.RecordBatch], slots: Broadcast[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Stretches of pages' doubtful text that may be repeated.  ``article`` is null on pages that mark none, else
+    the smallest stretch, which copies of an article mostly have in common even if some words differ."""
+    hashes = WordHashes()
+    for batch in batches:
+        rows = []
+        for page, host, source in zip(*(c.to_pylist() for c in batch.columns)):
+            found, marked = parts(source)
+            tokens = _tokens(hashes, host, _doubtful(found))
+            if len(tokens) >= STRETCH:
+                stretches = windows(tokens, STRETCH)
+                slot = stretches % np.uint64(SLOTS)
+                held = np.unique(stretches[slots.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0]).view(np.int64)
+                article = int(windows(_tokens(hashes, host, "\n".join(b for b, _ in found)), STRETCH).view(np.int64).min()) if marked else None
+                rows += [(page, stretch, article) for stretch in held.tolist()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 3)], names=["page", "stretch", "article"])
+
+
+def _without_repeats(hashes: WordHashes, host: int, found: list[tuple[str, bool]], repeated: list[int]) -> list[tuple[str, bool]]:
+    """Drop the doubtful blocks that are mostly covered by repeated stretches."""
+    streams = [_tokens(hashes, host, b if doubt else "") for b, doubt in found]
+    ends = np.cumsum([0, *map(len, streams)])
+    begins = np.flatnonzero(np.isin(windows(np.concatenate(streams), STRETCH).view(np.int64), repeated))
+    change = np.zeros(ends[-1] + 1, np.int64)
+    np.add.at(change, begins, 1)
+    np.add.at(change, begins + STRETCH, -1)
+    covered = np.concatenate(([0], np.cumsum(np.cumsum(change)[:-1] > 0)))
+    return [part for part, b, e in zip(found, ends, ends[1:]) if covered[e] - covered[b] < COVERED * max(e - b, 1)]
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The main text of each page."""
     hashes = WordHashes()
     for batch in batches:
-        kept = []
-        for texts, shared in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            sizes, stretches = _stretches(hashes, texts)
-            change = np.zeros(sum(sizes) + 1, np.int64)
-            begins = np.flatnonzero(np.isin(stretches, np.array(shared or [], np.int64)))
-            np.add.at(change, begins, 1)
-            np.add.at(change, begins + STRETCH, -1)
-            covered = np.concatenate(([0], np.cumsum(np.cumsum(change)[:-1] > 0)))
-            ends = np.cumsum([0, *sizes])
-            kept.append("\n".join(t for t, b, e in zip(texts, ends, ends[1:]) if covered[e] - covered[b] < COVERED * max(e - b, 1)))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(kept, pa.string())], names=["page_id", "url", "text"])
+        texts = []
+        for host, source, repeated in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4).to_pylist()):
+            found, _ = parts(source.as_py())
+            texts.append("\n".join(b for b, _ in (_without_repeats(hashes, host, found, repeated) if repeated else found)))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+
+
+def _may_repeat(repeats: DataFrame) -> np.ndarray:
+    """A bit for each of ``SLOTS``, set if a repeated stretch falls into it; of fixed size, whatever the input."""
+    slot = F.pmod(F.col("stretch"), F.lit(SLOTS)) + 1
+    rows = repeats.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+    bits = np.zeros((SLOTS >> 15, 1 << 12), np.uint8)
+    for row in rows:
+        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -214,21 +303,23 @@ def main_text(pages: DataFrame) -> DataFrame:
     Text blocks are in page order, one per line, with character references
     decoded and white space made single.  ``text`` is empty if there is none,
     also for null ``html``.  A page without a URL is compared with the others
-    that have none.  Rows repeated in full count as separate pages.  Pages that mark
-    their main text are parsed when the result is read; only the others are stored.
+    that have none.  Rows repeated in full count as separate pages.  Pages aren't
+    stored but parsed again for each step, the last time when the result is read.
     """
-    pages = pages.select("page_id", "url", "html")
     page_id = pages.schema["page_id"].dataType.simpleString()
-    marked = pages.mapInArrow(_marked_texts, f"page_id {page_id}, url string, text string")
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]*)", 1))
+    pages = pages.select("page_id", "url", F.xxhash64(host).alias("host"), "html", F.xxhash64("page_id", "url", "html").alias("page"))
     with Workspace(pages.sparkSession, "pages") as tables:
-        host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]*)", 1))
-        # Stored, so that every read gives a page the same number.
-        open_pages = tables.store(pages.mapInArrow(_open_blocks, f"page_id {page_id}, url string, blocks array<string>").select(
-            F.monotonically_increasing_id().alias("page"), host.alias("host"), "page_id", "url", "blocks"), "open-pages")
-        stretches = tables.store(open_pages.select("page", "host", "blocks").mapInArrow(
-            _counted, "page long, host string, stretches array<long>").select("page", "host", F.explode("stretches").alias("stretch")), "stretches")
-        common = stretches.groupBy("host", "stretch").count().where(F.col("count") >= PAGES).drop("count")
-        shared = stretches.join(common, ["host", "stretch"]).groupBy("page").agg(F.collect_list("stretch").alias("shared"))
-        compared = open_pages.join(shared, "page", "left").select("page_id", "url", "blocks", "shared").mapInArrow(
-            _without_shared, f"page_id {page_id}, url string, text string")
-        return marked.union(tables.keep(compared, "text"))
+        repeats = tables.store(pages.select("host", "html").mapInArrow(_suffixes, "key long, tokens binary, pages long")
+                               .repartition("key").sortWithinPartitions("key")
+                               .mapInArrow(_repeated, "stretch long"), "repeats")
+        slots = pages.sparkSession.sparkContext.broadcast(_may_repeat(repeats))
+        held = tables.store(pages.select("page", "host", "html").mapInArrow(
+            lambda b: _holders(b, slots), "page long, stretch long, article long").join(repeats, "stretch", "left_semi").select("page", "stretch", "article"), "held")
+        # Copies of one article don't make its text boilerplate.
+        spread = held.where("article is not null").groupBy("stretch").agg(F.count_distinct("article").alias("articles")).where(
+            F.col("articles") >= PAGES).select("stretch")
+        dropped = held.where("article is null").union(held.where("article is not null").join(spread, "stretch", "left_semi").select(held.columns))
+        repeated = tables.keep(dropped.groupBy("page").agg(F.collect_set("stretch").alias("repeated")), "repeated")
+    return pages.join(repeated, "page", "left").select("page_id", "url", "host", "html", "repeated").mapInArrow(
+        _texts, f"page_id {page_id}, url string, text string")

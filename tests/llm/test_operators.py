@@ -272,6 +272,17 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert all(got[k] == prose(k, 30) for k in range(3, 9))
 
 
+def test_boilerplate_inside_of_articles(spark):
+    notice, passage, work = (prose(k, 12) for k in (900, 901, 902))
+    page = lambda k, body: (k, f"http://h.com/{k}", f"<article>{body}</article><footer>{passage}</footer>")
+    rows = [page(k, f"<p>{prose(k, 30)}</p><div class='share-this-story'>{notice}</div><p>{passage}</p>") for k in range(8)]
+    rows += [page(k, f"<p>{prose(99, 60)}</p><section id=related-studies>{work}</section>") for k in range(8, 14)]  # copies of one article
+    rows += [(20, "http://other.com", f"<article><p class='share-this-story'>{notice}</p></article>")]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[k] == f"{prose(k, 30)}\n{passage}" for k in range(8))
+    assert all(got[k] == f"{prose(99, 60)}\n{work}" for k in range(8, 14)) and got[20] == notice
+
+
 def test_texts_of_marked_pages_are_not_stored(spark):
     folder = Path(checkpoint_dir(spark).removeprefix("file://"))
     stored = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
