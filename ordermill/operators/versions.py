clean_sales_table_job: find current orders in one shuffle and match names by broadcast

Symptom: clean_sales_table_job shuffled whole orders several times, far more than it read.
Evidence: over 0.01 GB it wrote 83 MB of shuffle and read 123 MB; over 0.11 GB it was stopped for disk at 739 MB written and 1010 MB read. Copies were dropped in a shuffle of their own, current orders were worked out again for each name list, and both name joins moved all orders.
Fix: the limit of one version per order and task already drops copies before the exchange, so the separate distinct is gone. Current orders are kept on disk while names are matched, and only spellings of listed names are broadcast. Repeated landed rows are still collapsed in a shuffle of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1487 -> 1233 s, shuffle 7.39 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 5.93 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 6779 -> 5566 s, shuffle 50.05 -> 17.81 GB, spill 4.16 -> 0.00 GB, read 11.60 -> 35.45 GB, longest task 78 -> 83 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 1374 -> 1246 s, shuffle 8.31 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 5.93 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 772 -> 336 MB.

@@ -107,6 +107,10 @@ FROM known GROUP BY ALL
 #: Why an order is not in the clean table, in this order.
 UNUSABLE = ("unknown_country", "unknown_item_type", "no_units_sold", "no_unit_price", "no_unit_cost")
 
+#: What the clean table takes from an order.
+CLEAN_SOURCE = ("order_id", "record_no", "country", "item_type", "sales_channel", "order_priority", "order_date", "ship_date",
+                "units_sold", "unit_price", "unit_cost")
+
 
 def clean_sales(current: DataFrame, countries: DataFrame, price_list: DataFrame) -> DataFrame:
     """Current orders with canonical names, the region of their country and recomputed totals.
@@ -114,6 +118,9 @@ def clean_sales(current: DataFrame, countries: DataFrame, price_list: DataFrame)
     ``reasons`` lists every cause for which an order is unusable (see
     :data:`UNUSABLE`) and is empty for the others.  Names match whatever their
     case, outer white space and Unicode form; the stored region and totals are ignored.
+
+    Only spellings of listed names are broadcast: they are as many as the ways in
+    which those names are written, however many orders there are.
     """
     spelled = country_spellings(current, countries).where(F.col("canonical_country").isNotNull()).select(
         F.col("stored_country").alias("country"), "canonical_country", "reference_region")
@@ -123,7 +130,7 @@ def clean_sales(current: DataFrame, countries: DataFrame, price_list: DataFrame)
     units = F.col("units_sold").cast("decimal(10,0)")
     revenue, cost = units * cents("unit_price"), units * cents("unit_cost")
     missing = [F.col(c).isNull() for c in ("canonical_country", "canonical_item", "units_sold", "unit_price", "unit_cost")]
-    return current.join(spelled, "country", "left").join(items, "item_type", "left").select(
+    return current.join(F.broadcast(spelled), "country", "left").join(F.broadcast(items), "item_type", "left").select(
         "order_id", "record_no", F.col("reference_region").alias("region"), F.col("canonical_country").alias("country"),
         F.col("canonical_item").alias("item_type"), F.lower(trim_ws(F.col("sales_channel"))).alias("sales_channel"),
         "order_priority", "order_date", "ship_date", "units_sold", "unit_price", "unit_cost",

@@ -45,20 +45,22 @@ def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+#: What orders the versions of an order: load time, then record number, then a feed line after a landed row.
+LOADED = ("loaded_at", "record_no", "from_feed")
+
+
 def _loaded() -> Column:
-    """What orders the versions of an order: load time, then record number,
-    then a feed line after a landed row."""
-    return F.struct("loaded_at", "record_no", "from_feed")
+    return F.struct(*LOADED)
 
 
 def latest_per_order(candidates: DataFrame) -> DataFrame:
     """Keep, per order id, the version loaded last (remaining ties are copies).
 
-    Copies are collapsed first by a map-side ``distinct``, so the window on
-    ``order_id`` sees one row per version however many copies were loaded.
+    Each task keeps its own last version of an order before the exchange on
+    ``order_id``, so few rows meet there however many versions or copies were loaded.
     """
-    w = Window.partitionBy("order_id").orderBy(_loaded().desc())
-    return (candidates.distinct().withColumn("_rn", F.row_number().over(w))
+    w = Window.partitionBy("order_id").orderBy(*[F.desc(c) for c in LOADED])
+    return (candidates.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +44,13 @@ def write_clean_sales(spark: SparkSession, path: str, current: DataFrame, countr
     that stops before it leaves the earlier pair as it was.
     """
     run = uuid.uuid4().hex
-    rows = versions.clean_sales(current, countries, price_list)
-    rows.withColumn("usable", F.size("reasons") == 0).write.partitionBy("usable").parquet(f"{path}/tables/{run}")
+    # Names are matched before the orders are written, so the orders are read three times.
+    current = current.select(*versions.CLEAN_SOURCE).persist(StorageLevel.DISK_ONLY)
+    try:
+        rows = versions.clean_sales(current, countries, price_list)
+        rows.withColumn("usable", F.size("reasons") == 0).write.partitionBy("usable").parquet(f"{path}/tables/{run}")
+    finally:
+        current.unpersist()
     done = read_optional(spark, f"{path}/runs")
     number = 0 if done is None else done.agg(F.max("number")).first()[0] + 1
     spark.createDataFrame([(number, run)], "number bigint, run string").coalesce(1).write.mode("append").parquet(f"{path}/runs")

@@ -11,6 +11,7 @@ from ordermill.sources import feed
 from ordermill.sources.tables import landed_orders, order_feed_lines
 
 from conftest import duck, frames_equal
+from test_plans import plan_text
 
 FIELDS = feed.ORDER_COLUMNS
 TYPES = ", ".join(f"{name} {feed.SPARK_TYPES[kind]}" for _, name, kind in feed.LINE_FIELDS)
@@ -106,6 +107,17 @@ def test_clean_sales_and_those_set_aside(spark, tmp_path):
     assert versions.read_clean_sales(spark, path).count() == 1
 
 
+def test_names_are_matched_without_moving_orders(spark):
+    countries = spark.createDataFrame([("Valmora", "Highland")], "country string, region string")
+    prices = spark.createDataFrame([("Fruits",)], "item_type string")
+    rows = [order(1, 1), order(2, 2, country=None), order(3, 3, item=None), order(4, 3, item=None), order(5, None, country="VALMORA")]
+    clean = operators.clean_sales(spark.createDataFrame(rows, TYPES), countries, prices)
+    joins = [line for line in plan_text(clean).splitlines() if "LeftOuter" in line]
+    assert len(joins) == 2 and all("BroadcastHashJoin" in line for line in joins)
+    assert sorted((r.record_no, r.order_id, r.country, r.item_type) for r in clean.collect()) == [
+        (1, 1, "Valmora", "Fruits"), (2, 2, None, "Fruits"), (3, 3, "Valmora", None), (4, 3, "Valmora", None), (5, None, "Valmora", "Fruits")]
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_clean_sales_hold_every_order_once(spark, name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ordermill.plans import current, jobs
 from ordermill.sources.tables import landed_orders, order_feed_lines
 
+from test_plans import plan_text
+
 VERSION = ", ".join(f"{c} {t}" for c, t in zip(current.CURRENT_COLUMNS, (
     "bigint", "bigint", "string", "string", "timestamp_ntz", "int", "double", "double", "double", "timestamp_ntz", "boolean")))
 
@@ -22,6 +24,20 @@ def orders_of(spark, path):
     return {r.order_id: r.record_no for r in current.read_current(spark, path).collect()}
 
 
+def test_latest_version_takes_one_exchange(spark):
+    undated = (*version(2, 7, 1)[:9], None, True)  # loaded before any row with a load time
+    rows = [version(1, 1, 5)] * 40 + [version(1, 2, 5), version(1, 9, 4), version(2, 3, 1), undated,
+                                      version(None, 4, 1), version(None, 5, 1), (*version(3, 6, 1)[:10], True), version(3, 6, 1)]
+    latest = current.latest_per_order(spark.createDataFrame(rows, VERSION).repartition(3))
+    plan = plan_text(latest)
+    assert plan.count("Exchange hashpartitioning") == 1
+    # Copies and old versions are dropped before it.
+    assert plan.index("Exchange hashpartitioning") < plan.index("row_number(), 1, Partial")
+    assert {r.order_id: (r.record_no, r.from_feed) for r in latest.collect()} == {
+        1: (2, False), 2: (3, False), 3: (6, True), None: (5, False)}
+    assert latest.count() == 4
+
+
 @pytest.mark.parametrize("merges", [1, 50])  # a new base after every merge, and changes only
 def test_merges_and_removals(spark, tmp_path, monkeypatch, merges):
     monkeypatch.setattr(current, "COMPACT_MERGES", merges)
