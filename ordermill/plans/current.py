@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 CURRENT_COLUMNS = ("order_id", "record_no", "country", "item_type", "order_date", "units_sold",
@@ -76,8 +76,9 @@ def _log(spark: SparkSession, path: str) -> list:
 def _commit(spark: SparkSession, path: str, rows: DataFrame, kind: str, merge: int) -> None:
     """Write a part and name it in the log; a part without rows is not named, unless it is a base."""
     part = f"{kind}/{uuid.uuid4().hex}"
-    rows.write.parquet(f"{path}/{part}")
-    n_rows = spark.read.schema(rows.schema).parquet(f"{path}/{part}").count()
+    written = Observation()
+    rows.observe(written, F.count(F.lit(1)).alias("n_rows")).write.parquet(f"{path}/{part}")
+    n_rows = written.get["n_rows"]
     if n_rows or kind == "base":
         (spark.createDataFrame([(merge, kind, part, n_rows)], LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{path}/log"))

@@ -57,6 +57,23 @@ def test_merges_and_removals(spark, tmp_path, monkeypatch, merges):
     assert orders_of(spark, path) == {1: 1, 2: 4, 3: 3, 4: 5}
 
 
+def test_merges_count_their_rows_while_writing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "current")
+    frame = lambda *rows: spark.createDataFrame(rows, VERSION)
+    monkeypatch.setattr(current, "COMPACT_SHARE", 9.0)
+    monkeypatch.setattr(type(frame()), "count", lambda _: pytest.fail("the written rows were read again"))
+    logged = lambda: [(r.kind, r.n_rows) for r in spark.read.parquet(f"{path}/log").orderBy("merge").collect()]
+    current.upsert_orders(spark, path, frame(), base=frame())
+    assert logged() == [("base", 0)] and orders_of(spark, path) == {}
+    changes = frame(version(1, 1, 5), version(1, 1, 5), version(2, 2, 5), version(None, 3, 5))
+    path = str(tmp_path / "other")
+    current.upsert_orders(spark, path, changes, base=frame(version(1, 9, 4)))
+    current.upsert_orders(spark, path, frame(version(1, 1, 5), version(2, 2, 5)))  # nothing new, so no part
+    assert logged() == [("base", 3)]
+    current.upsert_orders(spark, path, frame(version(2, 4, 6), version(4, 5, 6)))
+    assert logged() == [("base", 3), ("changes", 2)]
+
+
 def test_withdrawn_file_leaves_no_trace(spark, tmp_path):
     def line(record, order, units):
         return f"{record},Asia,Valmora,Fruits,Online,H,2020-01-02 03:04:05,{order},,{units},2.00,1.00,{2 * units}.00,{units}.00,{units}.00"
