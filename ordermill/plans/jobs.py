feed_file_withdrawal_job: ingest holds only the columns that it writes

Symptom: most of the time of feed_file_withdrawal_job goes into loading delivered lines.
Evidence: parsed lines are held while good and bad ones are written. They held every field twice more as text, and the line itself, 20.6 MB for 60,181 lines.
Fix: only typed fields, the line's place, its reason and the text of bad lines are held.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1345 -> 1030 s, shuffle 4.28 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 2.59 GB, longest task 60 -> 42 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 6822 -> 4115 s, shuffle 25.84 -> 15.83 GB, spill 0.00 -> 0.00 GB, read 34.96 -> 15.46 GB, longest task 145 -> 96 s, peak JVM execution memory of a task 2333 -> 471 MB; with hot keys, at 1 GB of input CPU 1188 -> 987 s, shuffle 4.30 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 2.59 GB, longest task 55 -> 42 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -120,7 +120,10 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table_path: str,
             from ordermill.operators.quality import feed_file_resends
             resent = feed_file_resends(lines).select("file_name")
             todo = todo.join(resent, "file_name", "left_anti")
-        parsed = feed.typed_lines(todo).persist(StorageLevel.MEMORY_AND_DISK)
+        # Both parts are written from here; only bad lines keep their text.
+        parsed = feed.typed_lines(todo).select(
+            *feed.ORDER_COLUMNS, "file_name", "line_no", "received_at", "reason",
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good = (feed.typed_orders(parsed.where(F.col("reason").isNull()))
                     .drop("received_at").withColumn("load_batch", F.lit(batch)))

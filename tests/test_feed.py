@@ -177,6 +177,22 @@ def test_read_delivered_files_numbers_lines(spark, tmp_path):
         assert by_file[name] == {i + 1: line for i, line in enumerate(body)}
 
 
+def test_ingest_holds_only_what_it_writes(spark, tmp_path, monkeypatch):
+    # Made-up lines: a good one, two bad ones, one without text and one without a file name.
+    good = "1,Asia,Valmora,Fruits,Online,H,2020-01-02 03:04:05,7,,2,2.00,1.00,4.00,2.00,2.00"
+    rows = [("a.csv", 1, good), ("a.csv", 2, "junk"), ("a.csv", 3, good + ",more"), ("a.csv", 4, None), (None, 1, good)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string").withColumn(
+        "received_at", F.lit("2021-01-01 00:00:00").cast("timestamp_ntz"))
+    held, typed_orders = [], feed.typed_orders
+    monkeypatch.setattr(feed, "typed_orders", lambda typed: held.append(typed.columns) or typed_orders(typed))
+    table = str(tmp_path / "orders")
+    jobs.ingest_feed(spark, lines, table)
+    assert [(r.order_id, r.source_file, r.line_no) for r in jobs.committed(spark, table, "orders").collect()] == [(7, "a.csv", 1)]
+    assert sorted(map(tuple, jobs.committed(spark, table, "quarantine").collect())) == [
+        ("a.csv", 2, "junk", "record_no"), ("a.csv", 3, good + ",more", "field_count")]
+    assert set(held[0]) == {*feed.ORDER_COLUMNS, "file_name", "line_no", "received_at", "reason", "line"}
+
+
 def test_ingest_is_exactly_once(spark, tmp_path):
     folder = os.path.join(data_root(), "sf0.001")
     lines = spark.read.parquet(f"{folder}/order_feed_lines.parquet")
